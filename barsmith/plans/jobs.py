@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import indicators as ind
-from barsmith.sources import landed
+from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
 
 
@@ -69,3 +69,31 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.symbol_screen(load_bars(spark, data_dir))
+
+
+# Responses, merge and requests ------------------------------------------------------
+
+def ingest_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.ingest_daily_payloads(read_table(spark, data_dir, "payloads"))
+
+
+def payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_status(read_table(spark, data_dir, "payloads"))
+
+
+def merge_bar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_bar_sources(read_table(spark, data_dir, "landed_bars"),
+                                   read_table(spark, data_dir, "payloads"))
+
+
+def validate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_runs(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "symbols"))
+
+
+def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_series(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "symbols"),
+                                    load_bars(spark, data_dir))
+
+
+def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.scan_bars(read_table(spark, data_dir, "runs"), load_bars(spark, data_dir))
