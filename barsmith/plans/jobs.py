@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from barsmith.operators import evaluate, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
@@ -97,3 +100,201 @@ def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.scan_bars(read_table(spark, data_dir, "runs"), load_bars(spark, data_dir))
+
+
+# Profiling ---------------------------------------------------------------------------
+
+def series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.series_overview(load_bars(spark, data_dir))
+
+
+def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_counts(read_table(spark, data_dir, "landed_bars"))
+
+
+def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.summary_stats(load_bars(spark, data_dir))
+
+
+def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.diff_summary(load_bars(spark, data_dir))
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.price_histogram(load_bars(spark, data_dir))
+
+
+def returns_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.returns_histogram(load_bars(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.correlation_matrix(ind.basic_features(load_bars(spark, data_dir)))
+
+
+def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.risk_metrics(load_bars(spark, data_dir))
+
+
+def top_sharpe_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.top_sharpe_symbols(load_bars(spark, data_dir))
+
+
+def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_close_quantiles(load_bars(spark, data_dir))
+
+
+# Bars, splits ------------------------------------------------------------------------------
+
+def last_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.last_bars(load_bars(spark, data_dir))
+
+
+def trailing_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.trailing_period_bars(load_bars(spark, data_dir))
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.temporal_split(load_bars(spark, data_dir))
+
+
+def context_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.context_split(load_bars(spark, data_dir))
+
+
+def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.validation_split(load_bars(spark, data_dir))
+
+
+# Selection and samples -------------------------------------------------------------------
+
+def _frame_and_kept(spark: SparkSession, data_dir: str):
+    frame = samples.reuse(samples.model_frame(load_bars(spark, data_dir)))
+    return frame, samples.reuse(samples.kept_features(frame))
+
+
+def _design(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, kept = _frame_and_kept(spark, data_dir)
+    selected = samples.reuse(samples.selected_features(frame, kept))
+    return samples.reuse(samples.design_matrix(frame, selected))
+
+
+def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = ind.basic_features(load_bars(spark, data_dir))
+    return selection.prune_correlated(profile.correlation_matrix(frame))
+
+
+def top_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, kept = _frame_and_kept(spark, data_dir)
+    sel = samples.reuse(samples.selected_features(frame, kept, k=20))
+    return sel.join(selection.correlation_scores(frame, selection.kept_with_lags(kept),
+                                                 samples.frame_columns((1, 2, 3)))
+                    .select("symbol", "feature", "score"), ["symbol", "feature"]) \
+        .select("symbol", "feature", "rank", "score")
+
+
+def first_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, kept = _frame_and_kept(spark, data_dir)
+    return selection.first_features(selection.kept_with_lags(kept), k=20).select("symbol", "feature", "position")
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, kept = _frame_and_kept(spark, data_dir)
+    return samples.design_matrix(frame, samples.selected_features(frame, kept))
+
+
+def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.direction_labels(load_bars(spark, data_dir))
+
+
+def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.horizon_targets(load_bars(spark, data_dir))
+
+
+def close_lookback_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.close_lookback_samples(load_bars(spark, data_dir))
+
+
+def feature_lookback_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = samples.reuse(ind.basic_features(load_bars(spark, data_dir)))
+    kept = samples.kept_features(frame)
+    return samples.feature_lookback_samples(frame, samples.lookback_feature_set(frame, kept))
+
+
+def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm = _design(spark, data_dir)
+    return dm.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(F.col("split") == "test").alias("n_test"), F.min("label").alias("label_min"),
+        F.max("label").alias("label_max"), F.count_if(F.col("label") > F.col("close")).alias("n_up"),
+        F.count_if(F.col("label") <= F.col("close")).alias("n_down"))
+
+
+def standard_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.standard_scaled(_design(spark, data_dir))
+
+
+def robust_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.robust_scaled(_design(spark, data_dir))
+
+
+def minmax_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.minmax_scaled(load_bars(spark, data_dir))
+
+
+# Evaluation and ratings (model-free stand-in forecasts) -----------------------------------
+
+def _reg_preds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.moving_average_forecast(load_bars(spark, data_dir))
+
+
+def _cls_preds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.last_move_classification(load_bars(spark, data_dir))
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.regression_metrics(_reg_preds(spark, data_dir).where(F.col("horizon") == 1))
+
+
+def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.horizon_metrics(_reg_preds(spark, data_dir))
+
+
+def overall_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.overall_horizon_metrics(horizon_metrics(spark, data_dir))
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.residuals(_reg_preds(spark, data_dir).where(F.col("horizon") == 1))
+
+
+def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.classification_accuracy(_cls_preds(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.confusion_matrix(_cls_preds(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.classification_report(_cls_preds(spark, data_dir))
+
+
+def last_prediction_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.last_prediction_signal(_reg_preds(spark, data_dir).where(F.col("horizon") == 1))
+
+
+def confidence_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.confidence_rating(overall_horizon_metrics(spark, data_dir))
+
+
+def performance_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.performance_rating(regression_metrics(spark, data_dir), classification_accuracy(spark, data_dir))
+
+
+def model_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.model_advice(regression_metrics(spark, data_dir), classification_accuracy(spark, data_dir))
+
+
+def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.forecast_calendar(load_bars(spark, data_dir))
