@@ -1,5 +1,6 @@
 """Queries whose result a DuckDB statement states: (name, job, statement, key columns)."""
 
+from barsmith.operators import evaluate_sql as esql
 from barsmith.operators import indicators_sql as isql
 from barsmith.operators import profile_sql as psql
 from barsmith.plans import jobs
@@ -45,4 +46,16 @@ CASES = [
     ("close_lookback_samples", jobs.close_lookback_samples, psql.CLOSE_LOOKBACK_SAMPLES_SQL, SK),
     ("minmax_scaled", jobs.minmax_scaled, psql.MINMAX_SCALED_SQL, SK),
     ("forecast_calendar", jobs.forecast_calendar, psql.FORECAST_CALENDAR_SQL, ["symbol", "horizon"]),
+    ("regression_metrics", jobs.regression_metrics, esql.REGRESSION_METRICS_SQL, ["symbol", "split"]),
+    ("horizon_metrics", jobs.horizon_metrics, esql.HORIZON_METRICS_SQL, ["symbol", "split", "horizon"]),
+    ("overall_horizon_metrics", jobs.overall_horizon_metrics, esql.OVERALL_HORIZON_METRICS_SQL, ["symbol", "split"]),
+    ("residuals", jobs.residuals, esql.RESIDUALS_SQL, SK),
+    ("last_prediction_signal", jobs.last_prediction_signal, esql.LAST_PREDICTION_SIGNAL_SQL, ["symbol"]),
+    ("confidence_rating", jobs.confidence_rating, esql.CONFIDENCE_RATING_SQL, ["symbol"]),
+    ("classification_accuracy", jobs.classification_accuracy, esql.CLASSIFICATION_ACCURACY_SQL, ["symbol", "split"]),
+    ("confusion_matrix", jobs.confusion_matrix, esql.CONFUSION_MATRIX_SQL, ["symbol", "split", "actual", "predicted"]),
+    ("classification_report", jobs.classification_report, esql.CLASSIFICATION_REPORT_SQL,
+     ["symbol", "split", "class_name"]),
+    ("performance_rating", jobs.performance_rating, esql.PERFORMANCE_RATING_SQL, ["symbol", "task"]),
+    ("model_advice", jobs.model_advice, esql.MODEL_ADVICE_SQL, ["symbol", "task"]),
 ]
