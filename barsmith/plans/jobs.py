@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from barsmith.operators import evaluate, profile, ratings, samples, scaling, selection, splits
+from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
@@ -298,3 +298,33 @@ def model_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.forecast_calendar(load_bars(spark, data_dir))
+
+
+# Extended indicators ------------------------------------------------------------------
+
+def volume_flow_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.volume_flow(load_bars(spark, data_dir))
+
+
+def volume_pressure_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.volume_pressure(load_bars(spark, data_dir))
+
+
+def channel_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.channels(load_bars(spark, data_dir))
+
+
+def trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.trend(load_bars(spark, data_dir))
+
+
+def directional_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.directional(load_bars(spark, data_dir))
+
+
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.momentum(load_bars(spark, data_dir))
+
+
+def oscillator_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.oscillators(load_bars(spark, data_dir))

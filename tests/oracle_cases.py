@@ -1,6 +1,7 @@
 """Queries whose result a DuckDB statement states: (name, job, statement, key columns)."""
 
 from barsmith.operators import evaluate_sql as esql
+from barsmith.operators import extended_sql as xsql
 from barsmith.operators import indicators_sql as isql
 from barsmith.operators import profile_sql as psql
 from barsmith.plans import jobs
@@ -58,4 +59,11 @@ CASES = [
      ["symbol", "split", "class_name"]),
     ("performance_rating", jobs.performance_rating, esql.PERFORMANCE_RATING_SQL, ["symbol", "task"]),
     ("model_advice", jobs.model_advice, esql.MODEL_ADVICE_SQL, ["symbol", "task"]),
+    ("volume_flow_indicators", jobs.volume_flow_indicators, xsql.VOLUME_FLOW_INDICATORS_SQL, SK),
+    ("volume_pressure_indicators", jobs.volume_pressure_indicators, xsql.VOLUME_PRESSURE_INDICATORS_SQL, SK),
+    ("channel_indicators", jobs.channel_indicators, xsql.CHANNEL_INDICATORS_SQL, SK),
+    ("trend_indicators", jobs.trend_indicators, xsql.TREND_INDICATORS_SQL, SK),
+    ("directional_indicators", jobs.directional_indicators, xsql.DIRECTIONAL_INDICATORS_SQL, SK),
+    ("momentum_indicators", jobs.momentum_indicators, xsql.MOMENTUM_INDICATORS_SQL, SK),
+    ("oscillator_indicators", jobs.oscillator_indicators, xsql.OSCILLATOR_INDICATORS_SQL, SK),
 ]
