@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
+from barsmith.operators.models import bayes, linear, logistic
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
 
@@ -328,3 +329,53 @@ def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oscillator_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended.oscillators(load_bars(spark, data_dir))
+
+
+# Per-symbol models ---------------------------------------------------------------------
+
+def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.reuse(scaling.standard_scaled(_design(spark, data_dir)))
+
+
+def _classification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    scaled = _scaled(spark, data_dir)
+    labels = samples.direction_labels(load_bars(spark, data_dir)).select("symbol", "ts", F.col("label").alias("_y"))
+    rows = scaled.join(labels, ["symbol", "ts"]).drop("label").withColumnRenamed("_y", "label")
+    return samples.reuse(rows)
+
+
+def _linear_job(spark: SparkSession, data_dir: str, method: str, alpha: float = 1.0,
+                l1_ratio: float = 0.5) -> DataFrame:
+    rows = _scaled(spark, data_dir)
+    coefs = linear.fit_linear(rows.where(F.col("split") == "train"), method=method, alpha=alpha, l1_ratio=l1_ratio)
+    return linear.predict(rows, coefs).select("symbol", "ts", "split", "label", "prediction")
+
+
+def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_job(spark, data_dir, "ols")
+
+
+def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_job(spark, data_dir, "ridge")
+
+
+def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_job(spark, data_dir, "lasso")
+
+
+def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_job(spark, data_dir, "elastic_net")
+
+
+def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _classification_rows(spark, data_dir)
+    coefs = logistic.fit_logistic(rows.where(F.col("split") == "train"))
+    out = logistic.predict_proba(rows, coefs)
+    return out.select("symbol", "ts", "split", "label", "probability", "prediction")
+
+
+def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _classification_rows(spark, data_dir)
+    model = bayes.fit_gaussian_nb(rows.where(F.col("split") == "train"))
+    out = bayes.predict_gaussian_nb(rows, model)
+    return out.select("symbol", "ts", "split", "label", "probability", "prediction")
