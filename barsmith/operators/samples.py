@@ -83,10 +83,9 @@ def design_matrix(frame: DataFrame, selected: DataFrame, horizon: int = 0, test_
     idx = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     label = C(TARGET) if horizon == 0 else W.lead(C(TARGET), horizon)
     rows = frame.withColumn("label", label).withColumn("_v", F.array(*[C(c).cast("double") for c in cols]))
-    names = predictor_arrays(selected)
+    names = predictor_arrays(selected).withColumn("_idx", F.transform("feature_names", lambda f: idx[f]))
     joined = rows.select("symbol", "ts", TARGET, "label", "_v").join(names, "symbol")
-    feats = F.transform("feature_names", lambda f: C("_v")[idx[f]])
-    joined = joined.withColumn("features", feats)
+    joined = joined.withColumn("features", F.transform("_idx", lambda i: C("_v")[i])).drop("_idx", "_v")
     ok = C("label").isNotNull() & F.forall("features", lambda x: x.isNotNull())
     kept = splits.with_split(joined.where(ok), test_size)
     return kept.select("symbol", "ts", "split", "feature_names", "features", TARGET, "label")

@@ -2,6 +2,8 @@
 
 A fitted scaler is a table ``(symbol, pos, feature, center, scale)``; ``pos`` -1 is
 the label. Scales of 0 count as 1. Quantiles are exact and linearly interpolated.
+Fitting is one grouped aggregate per symbol over the array positions, so the
+design rows are not exploded or shuffled.
 """
 
 from __future__ import annotations
@@ -14,39 +16,54 @@ from barsmith.operators import splits
 
 C = F.col
 LABEL_POS = -1
+QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _long(design: DataFrame, with_label: bool) -> DataFrame:
-    feats = design.select("symbol", F.posexplode("features").alias("pos", "x"),
-                          F.col("feature_names").alias("_names"))
-    feats = feats.select("symbol", "pos", C("_names")[C("pos")].alias("feature"), "x")
-    if not with_label:
-        return feats
-    lab = design.select("symbol", F.lit(LABEL_POS).alias("pos"), F.lit("label").alias("feature"),
-                        C("label").alias("x"))
-    return feats.unionByName(lab)
+def _width(design: DataFrame) -> int:
+    """Largest number of predictors of any symbol (one small aggregate)."""
+    row = design.select(F.max(F.size("features")).alias("k")).first()
+    return int(row["k"] or 0)
 
 
 def _safe_scale(s: Column) -> Column:
     return F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(s)
 
 
-def fit_standard(design: DataFrame) -> DataFrame:
+def _long_table(per: DataFrame, k: int, center: str, scale: str, with_label: bool) -> DataFrame:
+    rows = [F.struct(F.lit(i).alias("pos"), C("feature_names")[i].alias("feature"),
+                     C(f"{center}{i}").alias("center"), _safe_scale(C(f"{scale}{i}")).alias("scale"))
+            for i in range(k)]
+    if with_label:
+        rows.append(F.struct(F.lit(LABEL_POS).alias("pos"), F.lit("label").alias("feature"),
+                             C(f"{center}L").alias("center"), _safe_scale(C(f"{scale}L")).alias("scale")))
+    out = per.select("symbol", F.inline(F.array(*rows)))
+    return out.where(C("feature").isNotNull())
+
+
+def fit_standard(design: DataFrame, k: int | None = None) -> DataFrame:
     """Mean and population deviation of each predictor over the symbol's train rows."""
-    rows = _long(design.where(C("split") == "train"), with_label=False)
-    agg = rows.groupBy("symbol", "pos").agg(F.first("feature").alias("feature"), F.avg("x").alias("center"),
-                                            F.stddev_pop("x").alias("_sd"))
-    return agg.select("symbol", "pos", "feature", "center", _safe_scale(C("_sd")).alias("scale"))
+    k = _width(design) if k is None else k
+    train = design.where(C("split") == "train")
+    aggs = [F.first("feature_names").alias("feature_names")]
+    for i in range(k):
+        x = C("features")[i]
+        aggs += [F.avg(x).alias(f"_c{i}"), F.stddev_pop(x).alias(f"_s{i}")]
+    per = train.groupBy("symbol").agg(*aggs)
+    return _long_table(per, k, "_c", "_s", with_label=False)
 
 
-def fit_robust(design: DataFrame, fit_on: str = "all") -> DataFrame:
+def fit_robust(design: DataFrame, fit_on: str = "all", k: int | None = None) -> DataFrame:
     """Median and interquartile range of each predictor and of the label."""
+    k = _width(design) if k is None else k
     src = design if fit_on == "all" else design.where(C("split") == "train")
-    rows = _long(src, with_label=True)
-    q = F.percentile(C("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = rows.groupBy("symbol", "pos").agg(F.first("feature").alias("feature"), q.alias("_q"))
-    return agg.select("symbol", "pos", "feature", C("_q")[1].alias("center"),
-                      _safe_scale(C("_q")[2] - C("_q")[0]).alias("scale"))
+    aggs = [F.first("feature_names").alias("feature_names"),
+            F.percentile(C("label"), F.array(*[F.lit(q) for q in QUARTILES])).alias("_qL")]
+    aggs += [F.percentile(C("features")[i], F.array(*[F.lit(q) for q in QUARTILES])).alias(f"_q{i}") for i in range(k)]
+    per = src.groupBy("symbol").agg(*aggs)
+    per = per.select("symbol", "feature_names",
+                     *[C(f"_q{i}")[1].alias(f"_c{i}") for i in list(range(k)) + ["L"]],
+                     *[(C(f"_q{i}")[2] - C(f"_q{i}")[0]).alias(f"_s{i}") for i in list(range(k)) + ["L"]])
+    return _long_table(per, k, "_c", "_s", with_label=True)
 
 
 def _arrays(scaler: DataFrame) -> DataFrame:
@@ -94,5 +111,5 @@ def minmax_scaled(bars: DataFrame, fit_on: str = "all", test_size: float = 0.2)
 
 
 def write_scaler(scaler: DataFrame, path: str) -> None:
-    """Persist a fitted scaler table (symbol, feature, center, scale) as Parquet."""
+    """Persist a fitted scaler table (symbol, pos, feature, center, scale) as Parquet."""
     scaler.select("symbol", "pos", "feature", "center", "scale").write.mode("overwrite").parquet(path)

@@ -60,23 +60,39 @@ def correlation_scores(rows: DataFrame, candidates: DataFrame, columns: Sequence
 
     ``rows`` is wide (symbol, ts, columns...); ``candidates`` lists per symbol the
     (feature, ordinal) that count. Returns (symbol, feature, ordinal, score).
+
+    One grouped aggregate of plain sums (count, sums, squares and cross products with
+    the target) per column, over values shifted by the symbol's first complete row to
+    avoid cancellation; the shift does not change a correlation.
     """
     cols = list(columns)
     idx = {c: i for i, c in enumerate(cols)}
-    per_symbol = candidates.groupBy("symbol").agg(F.collect_list("feature").alias("_cands"))
     index_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(idx[c]))])
+    per_symbol = candidates.groupBy("symbol").agg(F.collect_list("feature").alias("_cands"))
     per_symbol = per_symbol.select("symbol", F.transform("_cands", lambda f: index_map[f]).alias("_ci"))
     vals = F.array(*[C(c).cast("double") for c in cols])
-    joined = rows.join(per_symbol, "symbol").withColumn("_v", vals)
+    joined = rows.select("symbol", "ts", *cols, C(target).alias("_y"), vals.alias("_v")).join(per_symbol, "symbol")
     complete = joined.where(F.forall("_ci", lambda i: C("_v")[i].isNotNull()))
-    y = C(target)
-    aggs = []
-    for c in cols:
-        aggs.append(F.try_divide(F.covar_samp(C(c), y),
-                                 F.stddev_samp(C(c)) * F.stddev_samp(y)).alias(c))
-    per = complete.groupBy("symbol").agg(*aggs)
-    long = per.select("symbol", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.abs(C(c)).alias("score")) for c in cols])))
+    w = W.whole()
+    shifted = complete.select("symbol", *[(C(c) - F.first(C(c)).over(w)).alias(c) for c in cols],
+                              (C("_y") - F.first("_y").over(w)).alias("_y"))
+    y = C("_y")
+    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_sy"), F.sum(y * y).alias("_syy")]
+    for i, c in enumerate(cols):
+        x = C(c)
+        aggs += [F.count(x).alias(f"_k{i}"), F.sum(x).alias(f"_sx{i}"), F.sum(x * x).alias(f"_sxx{i}"),
+                 F.sum(x * y).alias(f"_sxy{i}")]
+    sums = shifted.groupBy("symbol").agg(*aggs)
+    n = C("_n")
+    vy = C("_syy") - C("_sy") * C("_sy") / n
+    scores = []
+    for i, c in enumerate(cols):
+        cov = C(f"_sxy{i}") - C(f"_sx{i}") * C("_sy") / n
+        vx = C(f"_sxx{i}") - C(f"_sx{i}") * C(f"_sx{i}") / n
+        ok = (C(f"_k{i}") == n) & (n >= 2) & (vx > 0) & (vy > 0)
+        scores.append(F.struct(F.lit(c).alias("feature"),
+                               F.when(ok, F.least(F.abs(cov) / F.sqrt(vx * vy), F.lit(1.0))).alias("score")))
+    long = sums.select("symbol", F.inline(F.array(*scores)))
     scored = candidates.join(long, ["symbol", "feature"], "left")
     score = F.when(C("feature") == target, F.lit(1.0)).otherwise(C("score"))
     return scored.select("symbol", "feature", "ordinal", score.alias("score"))
