@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import windows as W
@@ -73,8 +73,8 @@ def predictor_arrays(selected: DataFrame, target: str = TARGET) -> DataFrame:
         "symbol", F.transform("_p", lambda s: s["feature"]).alias("feature_names"))
 
 
-def design_matrix(frame: DataFrame, selected: DataFrame, horizon: int = 0, test_size: float = 0.2,
-                  columns: Sequence[str] | None = None) -> DataFrame:
+def design_matrix(frame: DataFrame, selected: DataFrame, horizon: int = 0, test_size: float | Column = 0.2,
+                  columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Predictors as an array, the close ``horizon`` bars ahead as label, split by time.
 
     Rows with a missing predictor or label are dropped before the split is assigned.
@@ -84,11 +84,11 @@ def design_matrix(frame: DataFrame, selected: DataFrame, horizon: int = 0, test_
     label = C(TARGET) if horizon == 0 else W.lead(C(TARGET), horizon)
     rows = frame.withColumn("label", label).withColumn("_v", F.array(*[C(c).cast("double") for c in cols]))
     names = predictor_arrays(selected).withColumn("_idx", F.transform("feature_names", lambda f: idx[f]))
-    joined = rows.select("symbol", "ts", TARGET, "label", "_v").join(names, "symbol")
+    joined = rows.select("symbol", "ts", TARGET, "label", "_v", *keep).join(names, "symbol")
     joined = joined.withColumn("features", F.transform("_idx", lambda i: C("_v")[i])).drop("_idx", "_v")
     ok = C("label").isNotNull() & F.forall("features", lambda x: x.isNotNull())
     kept = splits.with_split(joined.where(ok), test_size)
-    return kept.select("symbol", "ts", "split", "feature_names", "features", TARGET, "label")
+    return kept.select("symbol", "ts", "split", "feature_names", "features", TARGET, "label", *keep)
 
 
 def direction_labels(bars: DataFrame, n: int = 1) -> DataFrame:

@@ -12,12 +12,13 @@ from barsmith.functions import windows as W
 C = F.col
 
 
-def train_count(n: Column, test_size: float) -> Column:
+def train_count(n: Column, test_size: float | Column) -> Column:
     """``floor(n * (1 - test_size))`` in double precision (90 rows at 0.3 give 62)."""
-    return F.floor(n.cast("double") * F.lit(float(1.0 - test_size))).cast("long")
+    share = F.lit(float(1.0 - test_size)) if not isinstance(test_size, Column) else F.lit(1.0) - test_size
+    return F.floor(n.cast("double") * share).cast("long")
 
 
-def with_split(df: DataFrame, test_size: float = 0.2, keys: Sequence[str] = ("symbol",),
+def with_split(df: DataFrame, test_size: float | Column = 0.2, keys: Sequence[str] = ("symbol",),
                order: str = "ts", name: str = "split") -> DataFrame:
     """Number rows per key in ``order`` (``row_number``) and tag them 'train' or 'test'."""
     rn = F.row_number().over(W.series(keys, order))

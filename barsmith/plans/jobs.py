@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
+from barsmith.functions import windows as W
 from barsmith.operators.models import bayes, linear, logistic
+from barsmith.plans import forecasting
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
 
@@ -379,3 +381,29 @@ def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     model = bayes.fit_gaussian_nb(rows.where(F.col("split") == "train"))
     out = bayes.predict_gaussian_nb(rows, model)
     return out.select("symbol", "ts", "split", "label", "probability", "prediction")
+
+
+# Multi-horizon forecasting ----------------------------------------------------------------
+
+def _multi_horizon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, forecasting.MultiHorizon]:
+    bars = samples.reuse(load_bars(spark, data_dir))
+    return bars, forecasting.MultiHorizon(bars, forecasting.default_spec(bars))
+
+
+def multi_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, mh = _multi_horizon(spark, data_dir)
+    return mh.predictions().withColumnRenamed("series", "symbol").select(
+        "symbol", "ts", "horizon", "split", "label", "prediction")
+
+
+def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, mh = _multi_horizon(spark, data_dir)
+    c = mh.coefficients().where(F.col("horizon") == 1)
+    rank = F.row_number().over(W.Window.partitionBy("series").orderBy(F.abs("coefficient").desc(), "position"))
+    return c.select(F.col("series").alias("symbol"), "feature", rank.cast("int").alias("rank"), "coefficient",
+                    F.abs("coefficient").alias("abs_coefficient"))
+
+
+def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars, mh = _multi_horizon(spark, data_dir)
+    return mh.forecast(bars).withColumnRenamed("series", "symbol")
