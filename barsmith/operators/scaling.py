@@ -30,7 +30,7 @@ def _safe_scale(s: Column) -> Column:
 
 
 def _long_table(per: DataFrame, k: int, center: str, scale: str, with_label: bool) -> DataFrame:
-    rows = [F.struct(F.lit(i).alias("pos"), C("feature_names")[i].alias("feature"),
+    rows = [F.struct(F.lit(i).alias("pos"), F.get(C("feature_names"), i).alias("feature"),
                      C(f"{center}{i}").alias("center"), _safe_scale(C(f"{scale}{i}")).alias("scale"))
             for i in range(k)]
     if with_label:
@@ -46,7 +46,7 @@ def fit_standard(design: DataFrame, k: int | None = None) -> DataFrame:
     train = design.where(C("split") == "train")
     aggs = [F.first("feature_names").alias("feature_names")]
     for i in range(k):
-        x = C("features")[i]
+        x = F.get(C("features"), i)
         aggs += [F.avg(x).alias(f"_c{i}"), F.stddev_pop(x).alias(f"_s{i}")]
     per = train.groupBy("symbol").agg(*aggs)
     return _long_table(per, k, "_c", "_s", with_label=False)
@@ -58,7 +58,7 @@ def fit_robust(design: DataFrame, fit_on: str = "all", k: int | None = None) ->
     src = design if fit_on == "all" else design.where(C("split") == "train")
     aggs = [F.first("feature_names").alias("feature_names"),
             F.percentile(C("label"), F.array(*[F.lit(q) for q in QUARTILES])).alias("_qL")]
-    aggs += [F.percentile(C("features")[i], F.array(*[F.lit(q) for q in QUARTILES])).alias(f"_q{i}") for i in range(k)]
+    aggs += [F.percentile(F.get(C("features"), i), F.array(*[F.lit(q) for q in QUARTILES])).alias(f"_q{i}") for i in range(k)]
     per = src.groupBy("symbol").agg(*aggs)
     per = per.select("symbol", "feature_names",
                      *[C(f"_q{i}")[1].alias(f"_c{i}") for i in list(range(k)) + ["L"]],

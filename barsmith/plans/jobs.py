@@ -15,7 +15,7 @@ from barsmith.operators import evaluate, extended, profile, ratings, samples, sc
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
 from barsmith.operators.models import bayes, linear, logistic
-from barsmith.plans import forecasting
+from barsmith.plans import forecasting, runs
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
 
@@ -407,3 +407,23 @@ def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, mh = _multi_horizon(spark, data_dir)
     return mh.forecast(bars).withColumnRenamed("series", "symbol")
+
+
+# Request batches -----------------------------------------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str):
+    bars = samples.reuse(load_bars(spark, data_dir))
+    return bars, read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "symbols")
+
+
+def multi_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.multi_horizon_run(*_requests(spark, data_dir))
+
+
+def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.analysis_run(*_requests(spark, data_dir))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars, rq, sy = _requests(spark, data_dir)
+    return runs.analysis_report(rq, runs.analysis_run(bars, rq, sy))
