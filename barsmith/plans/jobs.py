@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
 from barsmith.operators.models import bayes, linear, logistic
 from barsmith.plans import forecasting, runs
+from barsmith.session import work_path
+from barsmith.streaming import landed_stream
 from barsmith.sources import landed, merge, payloads, requests
 from barsmith.sources.tables import read_table
 
@@ -427,3 +431,23 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, rq, sy = _requests(spark, data_dir)
     return runs.analysis_report(rq, runs.analysis_run(bars, rq, sy))
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return work_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
+
+
+def stream_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, "landed_bars")
+    q = landed_stream.start_bar_stream(spark, data_dir, out)
+    q.awaitTermination()
+    return landed_stream.bar_table(spark, out)
+
+
+def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, "latest_close")
+    q = landed_stream.start_latest_close_stream(spark, data_dir, out)
+    q.awaitTermination()
+    return landed_stream.latest_close(spark, out)

@@ -6,6 +6,7 @@ from barsmith.operators import indicators_sql as isql
 from barsmith.operators import profile_sql as psql
 from barsmith.plans import jobs
 from barsmith.sources import landed_sql, payloads_sql, requests_sql
+from barsmith.streaming import landed_stream_sql
 
 SK = ["symbol", "ts"]
 
@@ -66,4 +67,6 @@ CASES = [
     ("directional_indicators", jobs.directional_indicators, xsql.DIRECTIONAL_INDICATORS_SQL, SK),
     ("momentum_indicators", jobs.momentum_indicators, xsql.MOMENTUM_INDICATORS_SQL, SK),
     ("oscillator_indicators", jobs.oscillator_indicators, xsql.OSCILLATOR_INDICATORS_SQL, SK),
+    ("stream_landed_bars", jobs.stream_landed_bars, landed_stream_sql.STREAM_LANDED_BARS_SQL, SK),
+    ("stream_latest_close", jobs.stream_latest_close, landed_stream_sql.STREAM_LATEST_CLOSE_SQL, ["symbol"]),
 ]
