@@ -1,0 +1,50 @@
+"""Linear regression with Huber loss per key, by iteratively reweighted least squares.
+
+Each step is one weighted Gram aggregate per key (see :mod:`.linear`): rows whose
+residual exceeds ``delta`` get weight ``delta / |r|``. Coefficients are checkpointed
+between steps so the lineage stays short.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barsmith.operators.models import linear
+from barsmith.session import ensure_checkpoint_dir
+
+C = F.col
+
+
+def fit_huber(rows: DataFrame, keys: Sequence[str] = ("symbol",), delta: float = 1.35, steps: int = 6,
+              ridge: float = 10.0, intercept: bool = True) -> DataFrame:
+    """Fit ``label ~ intercept + weights . features`` per key under Huber loss
+    (without the intercept when ``intercept`` is false).
+
+    An L2 penalty of ``ridge`` times the (weighted) sample count shrinks the weights,
+    which keeps the weighted systems well posed for collinear inputs and limits how far
+    the model extrapolates outside the training range.
+    """
+    keys = list(keys)
+    ensure_checkpoint_dir(rows.sparkSession)
+    base = rows.select(*keys, "features", "label")
+    weighted = base.withColumn("_w", F.lit(1.0))
+    coefs = None
+    method = "ridge" if intercept else "ridge_origin"
+    for _ in range(steps):
+        stats = linear.gram(weighted, keys, weight="_w")
+
+        @F.pandas_udf(linear.COEF_SCHEMA)
+        def solve(p: pd.Series, v: pd.Series) -> pd.DataFrame:
+            out = [linear._fit_one(int(pp), vv, method, ridge * float(vv[0]), 0.0) for pp, vv in zip(p, v)]
+            return pd.DataFrame({"intercept": [o[0] for o in out], "weights": [o[1] for o in out]})
+
+        coefs = stats.select(*keys, solve("p", "v").alias("_m")).select(
+            *keys, C("_m.intercept").alias("intercept"), C("_m.weights").alias("weights")).checkpoint(eager=True)
+        res = F.abs(C("label") - C("intercept") - linear.dot(C("weights"), C("features")))
+        weighted = base.join(coefs, keys).withColumn(
+            "_w", F.when(res <= delta, F.lit(1.0)).otherwise(F.lit(delta) / res)).drop("intercept", "weights")
+    return coefs

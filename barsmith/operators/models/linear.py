@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.session import ship_package
+
 C = F.col
 COEF_SCHEMA = T.StructType([T.StructField("intercept", T.DoubleType()),
                             T.StructField("weights", T.ArrayType(T.DoubleType()))])
@@ -32,6 +34,7 @@ def gram(rows: DataFrame, keys: Sequence[str], x: str = "features", y: str = "la
     by element with a partial aggregation on (keys, p, position).
     """
     keys = list(keys)
+    ship_package(rows.sparkSession)
     cols = keys + [x, y] + ([weight] if weight else [])
 
     def partials(batches):
@@ -115,6 +118,10 @@ def solve_elastic_net(g: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_r
 
 def _fit_one(p: int, v, method: str, alpha: float, l1_ratio: float):
     v = np.asarray(v, dtype="float64")
+    if method == "ridge_origin":
+        _, _, _, _, xty, xtx = _unpack(p, v)
+        w = np.linalg.solve(xtx + alpha * np.eye(p), xty) if p else np.zeros(0)
+        return 0.0, [float(x) for x in w]
     n, mx, my, g, c = centered(p, v)
     if method == "ols":
         w = solve_min_norm(g, c)

@@ -17,7 +17,7 @@ from barsmith.operators import evaluate, extended, profile, ratings, samples, sc
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
 from barsmith.operators.models import bayes, linear, logistic
-from barsmith.plans import forecasting, runs
+from barsmith.plans import forecasting, runs, sequence
 from barsmith.session import work_path
 from barsmith.streaming import landed_stream
 from barsmith.sources import landed, merge, payloads, requests
@@ -451,3 +451,32 @@ def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     q = landed_stream.start_latest_close_stream(spark, data_dir, out)
     q.awaitTermination()
     return landed_stream.latest_close(spark, out)
+
+
+# Lookback-window forecasting ------------------------------------------------------------------
+
+def _lookback(spark: SparkSession, data_dir: str) -> sequence.Lookback:
+    frame = samples.reuse(ind.basic_features(load_bars(spark, data_dir)))
+    kept = samples.reuse(samples.kept_features(frame))
+    fs = samples.lookback_feature_set(frame, kept)
+    return sequence.Lookback(sequence.feature_rows(frame, fs), lookback=60, horizons=5)
+
+
+def lookback_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lookback(spark, data_dir).predictions()
+
+
+def window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lookback(spark, data_dir).forecast()
+
+
+def close_sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.close_sequence_run(*_requests(spark, data_dir))
+
+
+def long_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.long_horizon_run(*_requests(spark, data_dir))
+
+
+def sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.sequence_run(*_requests(spark, data_dir))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barsmith.sources import landed
+from barsmith.session import ship_package
 from barsmith.sources.tables import LANDED_BARS, table_path
 
 C = F.col
@@ -106,6 +107,7 @@ def _latest_close(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
 def start_latest_close_stream(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True,
                               max_files_per_trigger: int | None = None):
     """Start the latest-close stream; each batch appends the updated symbols to ``out_dir``/latest."""
+    ship_package(spark)
     stream = read_landed_stream(spark, data_dir, max_files_per_trigger)
     valid = landed.canonicalize(stream).where(landed.reject_reason().isNull())
     valid = valid.select("symbol", "ts", *landed.VALUES, "fetch_id",
