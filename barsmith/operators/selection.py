@@ -33,13 +33,18 @@ def candidate_table(symbols: DataFrame, columns: Sequence[str], first_ordinal: i
 def prune_correlated(corr: DataFrame, candidates: Sequence[str] = ind.CANDIDATES,
                      threshold: float = 0.95, preserve: Sequence[str] = (TARGET,)) -> DataFrame:
     """Kept candidates per symbol: a candidate goes when it correlates above ``threshold``
-    with any earlier candidate (dropped or not); preserved columns always stay."""
-    symbols = corr.select("symbol").distinct()
-    cand = candidate_table(symbols, candidates)
-    drops = (corr.where(F.abs(C("corr")) > threshold)
-             .select("symbol", C("ordinal_b").alias("ordinal")).distinct())
-    kept = cand.join(drops, ["symbol", "ordinal"], "left_anti").unionByName(
-        cand.where(C("feature").isin(list(preserve)))).distinct()
+    with any earlier candidate (dropped or not); preserved columns always stay.
+
+    One aggregate over the pair table collects each symbol's dropped ordinals; a NULL
+    correlation never drops anything.
+    """
+    dropped = corr.groupBy("symbol").agg(
+        F.collect_set(F.when(F.abs(C("corr")) > threshold, C("ordinal_b"))).alias("_dropped"))
+    names = F.array(*[F.lit(c) for c in candidates])
+    cand = dropped.select("symbol", "_dropped", F.posexplode(names).alias("_p", "feature"))
+    cand = cand.withColumn("ordinal", (C("_p") + 1).cast("int"))
+    keep = ~F.array_contains(C("_dropped"), C("ordinal")) | C("feature").isin(list(preserve))
+    kept = cand.where(keep)
     pos = F.row_number().over(W.series(order="ordinal"))
     return kept.select("symbol", "feature", "ordinal", pos.cast("int").alias("position"))
 
