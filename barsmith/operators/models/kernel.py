@@ -1,0 +1,63 @@
+"""Gaussian-kernel models through random Fourier features (Rahimi and Recht, 2007).
+
+``exp(-gamma |x - y|^2)`` is approximated by ``z(x) . z(y)`` with
+``z(x) = sqrt(2/D) cos(sqrt(2 gamma) Omega x + b)``, ``Omega`` standard normal and ``b``
+uniform on [0, 2 pi), drawn once from a fixed seed. The map is applied per Arrow batch
+with numpy; the linear models on ``z`` are the aggregate-based fits of this package.
+``gamma = 1 / (p * variance of all train predictor values)`` per symbol.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barsmith.session import ship_package
+
+C = F.col
+N_FEATURES = 100
+SEED = 42
+
+
+def _draws(p: int, d: int = N_FEATURES, seed: int = SEED):
+    rng = np.random.default_rng(seed)
+    omega = rng.standard_normal((d, max(p, 1)))
+    phase = rng.uniform(0.0, 2.0 * np.pi, size=d)
+    return omega, phase
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def fourier_features(features: pd.Series, gamma: pd.Series) -> pd.Series:
+    out = []
+    cache = {}
+    for x, g in zip(features, gamma):
+        x = np.asarray(x, dtype="float64")
+        p = len(x)
+        if p not in cache:
+            cache[p] = _draws(p)
+        omega, phase = cache[p]
+        z = np.sqrt(2.0 / N_FEATURES) * np.cos(np.sqrt(2.0 * g) * (omega[:, :p] @ x) + phase)
+        out.append(z.tolist())
+    return pd.Series(out)
+
+
+def kernel_gamma(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Per key: ``1 / (p * variance of all train predictor values)`` (1/p when constant)."""
+    keys = list(keys)
+    vals = rows.where(C("split") == "train").select(*keys, F.size("features").alias("_p"),
+                                                    F.explode("features").alias("_x"))
+    g = vals.groupBy(*keys).agg(F.max("_p").alias("_p"), F.var_pop("_x").alias("_v"))
+    gamma = F.when(C("_v") > 0, 1.0 / (C("_p") * C("_v"))).otherwise(1.0 / C("_p"))
+    return g.select(*keys, gamma.alias("gamma"))
+
+
+def with_fourier_features(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Replace ``features`` by the random Fourier features of the key's kernel."""
+    ship_package(rows.sparkSession)
+    g = kernel_gamma(rows, keys)
+    return rows.join(g, list(keys)).withColumn("features", fourier_features("features", "gamma")).drop("gamma")

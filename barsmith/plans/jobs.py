@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
-from barsmith.operators.models import bayes, linear, logistic
+from barsmith.operators.models import bayes, huber, kernel, linear, logistic
 from barsmith.plans import forecasting, runs, sequence
 from barsmith.session import work_path
 from barsmith.streaming import landed_stream
@@ -480,3 +480,32 @@ def long_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.sequence_run(*_requests(spark, data_dir))
+
+
+# Kernel models -------------------------------------------------------------------------------
+
+def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RBF support-vector regression approximated on random Fourier features: labels
+    standardised on train rows, a Huber loss with a 0.1 threshold (close to the
+    epsilon-insensitive loss) and an L2 penalty of 1 / C."""
+    rows = _scaled(spark, data_dir)
+    z = samples.reuse(kernel.with_fourier_features(rows))
+    stats = z.where(F.col("split") == "train").groupBy("symbol").agg(
+        F.avg("label").alias("_m"), F.stddev_pop("label").alias("_s"))
+    z = z.join(stats, "symbol").withColumn("_s", F.when(F.col("_s") > 0, F.col("_s")).otherwise(F.lit(1.0)))
+    train = z.where(F.col("split") == "train").select(
+        "symbol", "features", ((F.col("label") - F.col("_m")) / F.col("_s")).alias("label"))
+    coefs = huber.fit_huber(train, delta=0.1, ridge=0.0, steps=8)
+    pred = linear.predict(z, coefs)
+    return pred.select("symbol", "ts", "split", "label",
+                       (F.col("prediction") * F.col("_s") + F.col("_m")).alias("prediction"))
+
+
+def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RBF support-vector classifier approximated on random Fourier features with an
+    L2-penalised logistic loss (C = 1)."""
+    rows = _classification_rows(spark, data_dir)
+    z = samples.reuse(kernel.with_fourier_features(rows))
+    coefs = logistic.fit_logistic(z.where(F.col("split") == "train"))
+    out = logistic.predict_proba(z, coefs)
+    return out.select("symbol", "ts", "split", "label", "prediction")
