@@ -84,5 +84,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` with its declared schema."""
+    """Read one input table of ``data_dir`` with its declared schema.
+
+    Timestamps are instants; the session time zone is pinned to UTC so that values and
+    any dates taken from them do not depend on the machine's zone.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
