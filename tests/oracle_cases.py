@@ -4,6 +4,7 @@ from barsmith.operators import evaluate_sql as esql
 from barsmith.operators import extended_sql as xsql
 from barsmith.operators import indicators_sql as isql
 from barsmith.operators import profile_sql as psql
+from barsmith.operators import selection_sql as ssql
 from barsmith.plans import jobs
 from barsmith.sources import landed_sql, payloads_sql, requests_sql
 from barsmith.streaming import landed_stream_sql
@@ -69,4 +70,7 @@ CASES = [
     ("oscillator_indicators", jobs.oscillator_indicators, xsql.OSCILLATOR_INDICATORS_SQL, SK),
     ("stream_landed_bars", jobs.stream_landed_bars, landed_stream_sql.STREAM_LANDED_BARS_SQL, SK),
     ("stream_latest_close", jobs.stream_latest_close, landed_stream_sql.STREAM_LATEST_CLOSE_SQL, ["symbol"]),
+    ("correlation_matrix", jobs.correlation_matrix, ssql.CORRELATION_MATRIX_SQL, ["symbol", "ordinal_a", "ordinal_b"]),
+    ("prune_correlated_features", jobs.prune_correlated_features, ssql.PRUNE_CORRELATED_FEATURES_SQL,
+     ["symbol", "feature"]),
 ]
