@@ -149,3 +149,26 @@ def test_symbols_do_not_affect_each_other(spark):
     alone = indicators.basic_features(a).orderBy("ts").collect()
     together = indicators.basic_features(a.unionByName(b)).where("symbol = 'AAA'").orderBy("ts").collect()
     assert alone == together
+
+
+def test_cleaning_steps(spark):
+    from barsmith.operators import clean
+    rows = [("AAA", day(0), 1.0, 2.0, 0.5, 1.5, 10.0), ("AAA", day(1), 0.0, 2.0, 0.5, 1.5, 10.0),
+            ("AAA", day(2), None, 2.0, 0.5, 1.5, 10.0), ("AAA", day(3), 1.0, 1e308, 0.5, 1.5, 10.0)]
+    df = spark.createDataFrame(rows, "symbol string, ts date, open double, high double, low double, "
+                                     "close double, volume double")
+    assert clean.drop_incomplete(df).count() == 3
+    assert [r["ts"] for r in clean.drop_invalid(df).collect()] == [day(0)]
+    assert clean.project_candidates(df, ["volume", "missing", "open"]).columns == ["symbol", "ts", "volume",
+                                                                                   "open", "close"]
+    assert clean.first_bars(df, 2).count() == 2
+
+
+def test_robust_scale_round_trip(spark):
+    rows = [("AAA", day(i), "train", ["x"], [float(v)], 0.0, float(v) * 3) for i, v in enumerate([5, 1, 9, 2, 7])]
+    design = spark.createDataFrame(
+        rows, "symbol string, ts date, split string, feature_names array<string>, features array<double>, "
+              "close double, label double")
+    from barsmith.operators import clean
+    out = clean.inverse_scale(scaling.robust_scaled(design), ["label"]).orderBy("ts").collect()
+    assert [r["label"] for r in out] == pytest.approx([15.0, 3.0, 27.0, 6.0, 21.0])
