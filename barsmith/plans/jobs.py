@@ -509,3 +509,7 @@ def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     coefs = logistic.fit_logistic(z.where(F.col("split") == "train"))
     out = logistic.predict_proba(z, coefs)
     return out.select("symbol", "ts", "split", "label", "prediction")
+
+
+def extended_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended.extended_feature_table(load_bars(spark, data_dir))
