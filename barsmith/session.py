@@ -64,12 +64,14 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
-    Operators with Python UDFs refer to functions of this package; where it is not
-    installed on the executors, a zip of it is distributed with ``addPyFile``.
+    Operators with Python UDFs refer to functions of this package. On a cluster the
+    package is installed on the executors (or passed with ``--py-files``); in local
+    mode, where workers may start from another folder, a zip of it is added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
