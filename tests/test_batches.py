@@ -1,0 +1,18 @@
+"""Request batches resume without duplicates."""
+
+import os
+import tempfile
+
+from barsmith.plans import runs
+
+
+def test_write_new_results_skips_written_requests(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="batch-test-"), "forecasts")
+    first = spark.createDataFrame([(1, "AAA", 1, 10.0), (2, "BBB", 1, 20.0)],
+                                  "run_id long, symbol string, horizon int, predicted double")
+    runs.write_new_results(first, out)
+    again = spark.createDataFrame([(2, "BBB", 1, 20.0), (3, "CCC", 1, 30.0)],
+                                  "run_id long, symbol string, horizon int, predicted double")
+    added = runs.write_new_results(again, out)
+    assert sorted(r["run_id"] for r in added.collect()) == [3]
+    assert sorted(r["run_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
