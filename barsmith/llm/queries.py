@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.exact import exact_duplicates, squeezed
 from barsmith.llm.lines import dedupe_lines
+from barsmith.llm.mixing import mix
 from barsmith.llm.packing import pack
+from barsmith.llm.secret_scan import scan_secrets
 from barsmith.llm.sharding import balanced_shards
 from barsmith.llm.tables import read
+from barsmith.llm.toxicity import fit_tagger, tag_toxicity
+
+#: Share of all words that well and badly written documents should have.
+QUALITY_TARGETS = {"good": 0.9, "poor": 0.1}
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +54,41 @@ def packed_windows(spark: SparkSession, data_dir: str, ranks_file: str | None =
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(read(spark, data_dir, "documents"), ranks_file, capacity=1024, end_id=0).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of all documents is never learned from."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.where(~held_out).select("doc_id", "text").join(
+        read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    return tag_toxicity(docs, fit_tagger(labelled)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def quality_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Labelled texts with their domain, ``good`` or ``poor``."""
+    labels = read(spark, data_dir, "labels").where("quality is not null").select(
+        "doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("domain"))
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+
+
+def quality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to read each document so that nine tenths of all words are from good ones."""
+    docs = read(spark, data_dir, "documents")
+    return mix(docs, quality_labels(spark, docs, data_dir), QUALITY_TARGETS)
+
+
+def nested_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, plain and encoded, as ``kind:start:end``."""
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    def count(spans, kind):
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+    plain = F.filter("spans", lambda s: s.depth == 0)
+    found = scan_secrets(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[count(plain, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
