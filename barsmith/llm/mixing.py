@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.tables import stored
+from barsmith.llm.tables import labelled_sample, stored
 
 #: Word features are hashed to this many buckets, which bounds the classifier's table.
 BUCKETS = 1 << 12
@@ -21,19 +21,18 @@ def _features(docs: DataFrame, *keep: str) -> DataFrame:
         *keep, F.pmod(F.xxhash64(feature), F.lit(BUCKETS)).alias("bucket"))
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], max_docs: int = 20_000, text_col: str = "text",
-                domain_col: str = "domain") -> DataFrame:
+def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], max_docs: int = 10_000,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A naive Bayes table of word features: ``bucket`` and ``weights``, a log-likelihood per domain.
 
-    Uses at most ``max_docs`` labelled documents, chosen by a hash of their text; other domains and
-    null labels are ignored. Every bucket has a row, so the table has ``BUCKETS`` rows.
+    Uses at most ``max_docs`` of the documents that ``labels`` puts in one of the ``domains``; see
+    ``labelled_sample``. Every bucket has a row, so the table has ``BUCKETS`` rows.
     """
-    sample = labelled.where(F.col(domain_col).isin(domains)).select(
-        F.col(text_col).cast("string").alias("text"), F.col(domain_col).alias("domain"))
-    sample = sample.orderBy(F.xxhash64("text"), "text").limit(max_docs)
+    known = labels.where(F.col("label").isin(domains))
+    sample = labelled_sample(docs, known, max_docs, id_col, text_col).withColumnRenamed("label", "domain")
     counts = _features(sample, "domain").groupBy("bucket").agg(
         *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{k}") for k, d in enumerate(domains)])
-    every = labelled.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").fillna(0)
+    every = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").fillna(0)
     every = stored(every, "domains")
     totals = every.agg(*[F.sum(f"n{k}") for k in range(len(domains))]).first()
     return every.select("bucket", F.array(*[
@@ -69,12 +68,12 @@ def _rate(steps: list[list[float]], lowest: float) -> Column:
         F.zip_with("p", step, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], lowest_rate: float = 0.0,
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest_rate: float = 0.0,
         tolerance: float = 1e-3, max_steps: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find how often each document should be read so that domains have their target share of tokens.
 
-    ``labelled`` (columns ``text`` and ``domain``) teaches a classifier, which gives every document
-    a probability for each domain in ``targets``. The rates minimise the squared distance between
+    ``labels`` (the id and ``label``, a domain) teaches a classifier, which gives every document a
+    probability for each domain in ``targets``. The rates minimise the squared distance between
     the expected tokens of each domain, sum(rate * tokens * probability), and its target, over rates
     of at least ``lowest_rate``, by projected gradient steps from rate 1. The total is the least at
     which no domain has to shrink. Each step is one aggregate with one number per domain; a rate
@@ -87,7 +86,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], lowest_
     names = list(targets)
     share = [targets[d] / sum(targets.values()) for d in names]
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    rows = stored(domain_posteriors(slim, fit_domains(labelled, names), len(names)), "posteriors")
+    model = fit_domains(docs, labels, names, id_col=id_col, text_col=text_col)
+    rows = stored(domain_posteriors(slim, model, len(names)), "posteriors")
 
     steps: list[list[float]] = []
     goal = None

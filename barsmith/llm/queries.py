@@ -60,23 +60,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of all documents is never learned from."""
     docs = read(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.where(~held_out).select("doc_id", "text").join(
-        read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    return tag_toxicity(docs, fit_tagger(labelled)).select(
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return tag_toxicity(docs, fit_tagger(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
-def quality_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Labelled texts with their domain, ``good`` or ``poor``."""
-    labels = read(spark, data_dir, "labels").where("quality is not null").select(
-        "doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("domain"))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents' domain, ``good`` or ``poor``."""
+    return read(spark, data_dir, "labels").where("quality is not null").select(
+        "doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("label"))
 
 
 def quality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that nine tenths of all words are from good ones."""
     docs = read(spark, data_dir, "documents")
-    return mix(docs, quality_labels(spark, docs, data_dir), QUALITY_TARGETS)
+    return mix(docs, quality_labels(spark, data_dir), QUALITY_TARGETS)
 
 
 def nested_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

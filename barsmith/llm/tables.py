@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.session import ensure_checkpoint_dir
 
@@ -25,3 +26,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/llm-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``text`` and ``label`` of at most ``max_docs`` labelled documents, to fit a classifier.
+
+    ``labels`` has the columns ``id_col`` and ``label``. The sample is drawn from the labels alone,
+    by a hash of the id, and is the only thing that is sent to the documents, so no text is
+    shuffled. Null labels and labels without a document are ignored.
+    """
+    drawn = labels.where("label is not null").select(F.col(id_col).alias("doc"), "label").dropDuplicates(["doc"])
+    drawn = drawn.orderBy(F.xxhash64("doc"), "doc").limit(max_docs)
+    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(drawn), "doc").groupBy("doc").agg(
+        F.max("text").alias("text"), F.max("label").alias("label")).select("text", "label")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.tables import labelled_sample
 from barsmith.llm.words import hash_words, lower_ascii, slices, split_words, text_bytes
 from barsmith.session import ship_package
 
@@ -23,7 +24,7 @@ SPANS = "array<struct<start: long, end: long, probability: double>>"
 class Words:
     """The words of some texts: three hashed features each, byte spans, and each text's first word."""
 
-    features: np.ndarray  # (words, 3): the word, its first 4 and its first 6 bytes
+    features: list[np.ndarray]  # of each word, its first 4 and its first 6 bytes
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -34,8 +35,13 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts, ends, first = split_words(data, offsets)
     for _ in range(2):  # punctuation that follows a word is not part of it
         ends = ends - (_TRIM[data[ends - 1]] & (ends - starts > 1)) if len(ends) else ends
-    columns = [hash_words(data, starts, np.minimum(ends, starts + n) if n else ends) ^ np.uint64(n) for n in (0, 4, 6)]
-    return Words((np.stack(columns, 1) % np.uint64(BUCKETS)).astype(np.int64), starts, ends, first)
+    columns = [(hash_words(data, starts, np.minimum(ends, starts + n) if n else ends) ^ np.uint64(n)) % np.uint64(BUCKETS)
+               for n in (0, 4, 6)]
+    return Words([c.astype(np.int32) for c in columns], starts, ends, first)
+
+
+def _odds(weights: np.ndarray, words: Words) -> np.ndarray:
+    return np.exp(np.clip(sum(weights[column] for column in words.features), -30, 30))
 
 
 class Chains:
@@ -77,7 +83,7 @@ class Tagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is toxic, given its whole text (forward-backward)."""
-        odds = np.exp(np.clip(self.weights[words.features].sum(1), -30, 30))
+        odds = _odds(self.weights, words)
         chains = Chains(words.first)
         both = chains.forward(odds, self.transitions) * chains.backward(odds, self.transitions)
         return both / (1 + both)
@@ -96,7 +102,7 @@ def _evidence(marginals: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(total)), np.log(np.maximum(total, 0) + 1e-3), most], 1)
 
 
-def label_words(words: Words, toxic: np.ndarray, least_docs: int = 4, least_ratio: float = 12.0) -> np.ndarray:
+def label_words(words: Words, toxic: np.ndarray, least_docs: int = 6, least_ratio: float = 12.0) -> np.ndarray:
     """Word labels from document labels.
 
     A word of a toxic document is toxic if it, or one of its beginnings, occurs in at least
@@ -104,7 +110,7 @@ def label_words(words: Words, toxic: np.ndarray, least_docs: int = 4, least_rati
     """
     doc = np.repeat(np.arange(len(toxic)), np.diff(words.first))
     label = np.zeros(len(doc), bool)
-    for column in words.features.T:
+    for column in words.features:
         pairs = np.unique(doc * BUCKETS + column)
         counts = [np.bincount(pairs[toxic[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS) for k in (0, 1)]
         ratio = (counts[1] / max(1, toxic.sum())) / ((counts[0] + 0.5) / max(1, (1 - toxic).sum()))
@@ -112,7 +118,7 @@ def label_words(words: Words, toxic: np.ndarray, least_docs: int = 4, least_rati
     return label & (toxic[doc] == 1)
 
 
-def fit(texts: list[str], toxic: list[int], steps: int = 30, rate: float = 0.3, ridge: float = 1e-4,
+def fit(texts: list[str], toxic: list[int], steps: int = 25, rate: float = 0.3, ridge: float = 1e-4,
         stretch: int = 200) -> Tagger:
     """Fit the field to labelled words by gradient steps (Adam) on its conditional likelihood.
 
@@ -133,17 +139,18 @@ def fit(texts: list[str], toxic: list[int], steps: int = 30, rate: float = 0.3,
     at = np.flatnonzero(inner)
     seen = np.zeros((2, 2))
     np.add.at(seen, (label[at].astype(int), label[at + 1].astype(int)), 1)
-    flat, n = words.features.ravel(), label.sum()
+    n = label.sum()
     moments = [np.zeros(BUCKETS + 4), np.zeros(BUCKETS + 4)]
     for step in range(1, steps + 1):
         t = np.exp(trans)
-        odds = np.exp(np.clip(weights[words.features].sum(1), -30, 30))
+        odds = _odds(weights, words)
         ahead, back = chains.forward(odds, t), chains.backward(odds, t)
         p = ahead * back / (1 + ahead * back)
         later = odds[at + 1] * back[at + 1]
         pair = np.stack([np.full(len(at), t[0, 0]), t[0, 1] * later, t[1, 0] * ahead[at], t[1, 1] * ahead[at] * later])
         expected = (pair / pair.sum(0)).sum(1)
-        slope = np.concatenate([np.bincount(flat, np.repeat(label - p, 3), BUCKETS), seen.ravel() - expected]) / n
+        gain = sum(np.bincount(column, label - p, BUCKETS) for column in words.features)
+        slope = np.concatenate([gain, seen.ravel() - expected]) / n
         slope -= ridge * np.concatenate([weights, trans.ravel()])
         for k, power in enumerate((1, 2)):
             decay = (0.9, 0.99)[k]
@@ -159,15 +166,14 @@ def fit(texts: list[str], toxic: list[int], steps: int = 30, rate: float = 0.3,
     return tagger
 
 
-def fit_tagger(labelled: DataFrame, max_docs: int = 4_000, text_col: str = "text", label_col: str = "toxic") -> Tagger:
-    """Fit a tagger to at most ``max_docs`` labelled documents, chosen by a hash of their text.
+def fit_tagger(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000, id_col: str = "doc_id",
+               text_col: str = "text") -> Tagger:
+    """Fit a tagger to at most ``max_docs`` documents that ``labels`` marks with ``label`` 1 or 0.
 
-    Rows without a label are ignored. The sample is the only data that reaches the driver.
+    The sample is the only data that reaches the driver; see ``labelled_sample``.
     """
-    sample = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    rows = sample.orderBy(F.xxhash64("text"), "text").limit(max_docs).toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = labelled_sample(docs, labels, max_docs, id_col, text_col).toPandas()
+    return fit(rows["text"].tolist(), rows["label"].tolist())
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = 0.5, id_col: str = "doc_id",
