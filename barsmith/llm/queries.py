@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.exact import exact_duplicates, squeezed
+from barsmith.llm.jaccard import similar_texts
 from barsmith.llm.lines import dedupe_lines
 from barsmith.llm.mixing import mix
 from barsmith.llm.packing import pack
+from barsmith.llm.repeats import remove_repeats
 from barsmith.llm.secret_scan import scan_secrets
 from barsmith.llm.sharding import balanced_shards
 from barsmith.llm.tables import read
@@ -90,3 +92,14 @@ def nested_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(plain, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document before and after removing passages of 35 words that occur again."""
+    return remove_repeats(read(spark, data_dir, "documents"), length=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_texts(read(spark, data_dir, "documents"), ngram=3, percent=90)

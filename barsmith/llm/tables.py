@@ -21,10 +21,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage without keeping blocks on executors: later steps read files that every
     machine sees, so a lost executor costs nothing but its running tasks. Each call takes a
     new folder, ``llm-<name>-<random>``, which stays until the checkpoint folder is cleared.
+    Spark deletes shuffle files when the driver collects its garbage, so that is asked for here:
+    a job of many steps then needs the disk of its largest step, not of all together.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/llm-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -170,10 +170,20 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000, id_col
                text_col: str = "text") -> Tagger:
     """Fit a tagger to at most ``max_docs`` documents that ``labels`` marks with ``label`` 1 or 0.
 
-    The sample is the only data that reaches the driver; see ``labelled_sample``.
+    The sample (see ``labelled_sample``) is small enough for one task, which returns the model.
     """
-    rows = labelled_sample(docs, labels, max_docs, id_col, text_col).toPandas()
-    return fit(rows["text"].tolist(), rows["label"].tolist())
+    ship_package(docs.sparkSession)
+
+    def learn(batches):
+        rows = sorted((t, y) for b in batches for t, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+        model = fit([t for t, _ in rows], [y for _, y in rows])
+        parts = (model.weights, model.transitions, model.scale)
+        yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["w", "t", "s"])
+
+    sample = labelled_sample(docs, labels, max_docs, id_col, text_col)
+    row = sample.repartition(1).mapInArrow(learn, "w binary, t binary, s binary").first()
+    weights, transitions, scale = (np.frombuffer(x) for x in row)
+    return Tagger(weights, transitions.reshape(2, 2), scale)
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = 0.5, id_col: str = "doc_id",
