@@ -21,6 +21,7 @@ from barsmith.llm.secret_scan import scan_secrets
 from barsmith.llm.sharding import balanced_shards
 from barsmith.llm.tables import read
 from barsmith.llm.toxicity import fit_tagger, tag_toxicity
+from barsmith.llm.vectors import near_vectors
 
 #: Share of all words that well and badly written documents should have.
 QUALITY_TARGETS = {"good": 0.9, "poor": 0.1}
@@ -103,3 +104,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_texts(read(spark, data_dir, "documents"), ngram=3, percent=90)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of at least 0.93."""
+    return near_vectors(read(spark, data_dir, "embeddings"), least=0.93)
