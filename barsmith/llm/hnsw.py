@@ -121,7 +121,8 @@ class Graph:
         ids, _ = self.search(near, beam)
         seen = np.zeros((len(queries), len(self.ids)), bool)
         q, c = np.nonzero(ids >= 0)
-        node, pairs = ids[q, c], []
+        q, node = np.divmod(np.unique(q * len(self.ids) + ids[q, c]), len(self.ids))
+        pairs = []
         seen[q, node] = True
         while len(q):
             alike = np.einsum("nd,nd->n", self.near[node], near[q])

@@ -48,14 +48,14 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def packed_windows(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Every document's tokens in windows of 1024, one row per piece.
+def default_ranks() -> str:
+    """The 50k byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
 
-    ``ranks_file`` defaults to the 50k byte-level vocabulary in the folder that the environment
-    variable TOKENIZER_DIR names.
-    """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(read(spark, data_dir, "documents"), ranks_file, capacity=1024, end_id=0).select(
+def packed_windows(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document's tokens in windows of 1024, one row per piece."""
+    return pack(read(spark, data_dir, "documents"), ranks_file or default_ranks(), capacity=1024, end_id=0).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

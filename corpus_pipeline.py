@@ -1,19 +1,69 @@
-"""Prepare a document corpus for training: filter, deduplicate, mix and pack."""
+"""Prepare a document corpus for training: filter, deduplicate, mix and pack.
+
+Run all stages with ``run``, or single ones from ``STAGES``. A stage takes the documents that the
+one before it kept and returns what it keeps with the columns of the table ``documents``; the last
+returns packed token windows. All work over their whole input.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.llm.exact import exact_duplicates
+from barsmith.llm.jaccard import similar_texts
+from barsmith.llm.mixing import mix
+from barsmith.llm.packing import pack
+from barsmith.llm.queries import QUALITY_TARGETS, default_ranks, quality_labels
 from barsmith.llm.tables import read, stored
+from barsmith.llm.toxicity import fit_tagger, tag_toxicity
+
+
+def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in the column ``doc_id`` of ``ids``, one row for each id."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the toxicity tagger scores 0.5 or more, and documents without an id."""
+    labels = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return keep(docs, tag_toxicity(docs, fit_tagger(docs, labels)).where("score < 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return keep(docs, exact_duplicates(docs).where("kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return keep(docs, similar_texts(docs, ngram=5, percent=80).where("doc_id = component_id"))
+
+
+def mix_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents so that well written ones reach their share of all words.
+
+    No document is read less than once. The part of a rate beyond a whole number is the chance of
+    one more copy, drawn from a hash of the id, so that a repeated run gives the same rows.
+    """
+    rates = mix(docs, quality_labels(spark, data_dir), QUALITY_TARGETS, lowest_rate=1.0)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copy")), F.lit(1_000_000)) / 1_000_000
+    copies = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("__copies"))
+    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
+
+
+def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into windows of 1024."""
+    return pack(docs, default_ranks(), capacity=1024, end_id=0)
 
 
-STAGES = [("exact_dedup", drop_copies)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_copies),
+    ("mixing", mix_quality),
+    ("packing", pack_windows),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
