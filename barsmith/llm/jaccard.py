@@ -43,10 +43,28 @@ class Similarity:
     def __init__(self, percent: int):
         self.percent = percent
         # Sizes fall into classes; a pair is looked for in the class of its smaller set.
-        tops = [percent // (100 - percent) - 1 if percent < 100 else 1 << 40]
-        while tops[-1] < 1 << 40:
+        tops = [percent // (100 - percent) - 1 if percent < 100 else 1 << 32]
+        while tops[-1] < 1 << 32:
             tops.append(max(tops[-1] + 1, tops[-1] * 5 // 4))
         self.tops = np.array(tops)
+        self._spares: dict[int, int] = {}
+
+    def _difference(self, top: int) -> int:
+        """The most shingles that tell linked sets apart, if the smaller one has at most ``top``."""
+        return top * (100 - self.percent) // self.percent
+
+    def spare(self, c: int) -> int:
+        """How many empty parts a set of class ``c`` hardly ever exceeds (four deviations)."""
+        if c not in self._spares:
+            most, size = self._difference(int(self.tops[c])), int(self.tops[c - 1]) + 1
+            fits = (s for s in range(1, most) if self._empty(size, most + 1 + s) <= s)
+            self._spares[c] = next(fits, 1)
+        return self._spares[c]
+
+    @staticmethod
+    def _empty(size: int, parts: int) -> float:
+        mean = parts * (1 - 1 / parts) ** size
+        return mean + 4 * mean ** 0.5
 
     def linked(self, common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * common >= self.percent * (a + b - common)
@@ -64,9 +82,8 @@ class Similarity:
         for c in range(int(low), int(own) + 1):
             if c == 0:  # so small that only equal sets are linked
                 continue
-            most = int(self.tops[c]) * (100 - self.percent) // self.percent
-            spare = 1 if most < 8 else 2
-            parts = most + 1 + spare
+            spare = self.spare(c)
+            parts = self._difference(int(self.tops[c])) + 1 + spare
             part = (mix(shingles + np.uint64(c)) % np.uint64(parts)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
             np.add.at(sums, part, mix(shingles))
@@ -179,8 +196,10 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
                   "fingerprints")
     own = rows.where("n_shingles > 0")
     signed = own.select("set", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    clusters = stored(components(signed.join(shared, "signature").where("set > low").select("set", "low")), "clusters")
+    shared = signed.groupBy("signature").count().where("count > 1").select("signature")
+    shared = stored(signed.join(shared, "signature"), "signatures")
+    lowest = shared.groupBy("signature").agg(F.min("set").alias("low"))
+    clusters = stored(components(shared.join(lowest, "signature").where("set > low").select("set", "low")), "clusters")
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
 
     blocks = F.ceil(F.col("sets") / (REGION / 2)).cast("int")
