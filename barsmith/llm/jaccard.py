@@ -94,20 +94,35 @@ class Similarity:
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections of two lists of sets, by products of incidence matrices."""
-    words, column = np.unique(np.concatenate(a + b), return_inverse=True)
-    row = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in a + b])
-    shared = np.bincount(column, minlength=len(words)) > 1
-    place = np.cumsum(shared) - 1
-    row, column = row[shared[column]], place[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    out = np.zeros((len(a), len(b)), np.float32)
-    for lo in range(0, int(shared.sum()), 4096):
-        i, j = np.searchsorted(column, (lo, lo + 4096))
-        x = np.zeros((len(a) + len(b), 4096), np.float32)
-        x[row[i:j], column[i:j] - lo] = 1
-        out += x[:len(a)] @ x[len(a):].T
+    """Sizes of all intersections of two lists of sets.
+
+    Shingles that few sets of ``b`` hold are matched entry by entry, the others by a product of
+    incidence matrices, so both unrelated and nearly equal sets are cheap.
+    """
+    _, column = np.unique(np.concatenate(a + b), return_inverse=True)
+    row_a, row_b = (np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (a, b))
+    column_a, column_b = column[:len(row_a)], column[len(row_a):]
+    order = np.argsort(column_b, kind="stable")
+    row_b, column_b = row_b[order], column_b[order]
+    count = np.bincount(column_b, minlength=int(column.max(initial=0)) + 1)
+    first = np.cumsum(count) - count
+    out = np.zeros(len(a) * len(b))
+    rare = (count[column_a] > 0) & (count[column_a] <= 64)
+    for i in range(0, int(rare.sum()), 1 << 17):
+        row, c = row_a[rare][i:i + (1 << 17)], column_a[rare][i:i + (1 << 17)]
+        n = count[c]
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[c], n)
+        out += np.bincount(np.repeat(row, n) * len(b) + row_b[at], minlength=len(out))
+    out = out.reshape(len(a), len(b)).astype(np.float32)
+    common = np.flatnonzero(count > 64)
+    place = np.full(len(count), -1)
+    place[common] = np.arange(len(common))
+    for lo in range(0, len(common), 2048):
+        x, y = np.zeros((len(a), 2048), np.float32), np.zeros((len(b), 2048), np.float32)
+        for matrix, row, c in ((x, row_a, place[column_a]), (y, row_b, place[column_b])):
+            here = (c >= lo) & (c < lo + 2048)
+            matrix[row[here], c[here] - lo] = 1
+        out += x @ y.T
     return out
 
 
@@ -129,7 +144,7 @@ def join_region(sets: list[np.ndarray], rule: Similarity, members: np.ndarray |
         reach = distance.min(1, keepdims=True) + 2 * (100 - rule.percent) / 100 + 1e-5
         inside = distance <= reach
         inside = inside[:, np.bincount(distance.argmin(1), minlength=len(pivots)) > 0]
-        if inside.sum(0).max() <= len(members) * 3 // 4 and inside.sum() <= 4 * len(members):
+        if inside.sum(0).max() <= len(members) * 3 // 4 and 4 * inside.sum() <= 5 * len(members):
             return [e for column in inside.T for e in join_region(sets, rule, members[column])]
     edges, left = [], np.ones(len(members), bool)
     chosen = [sets[i] for i in members]

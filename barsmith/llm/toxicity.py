@@ -102,20 +102,45 @@ def _evidence(marginals: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(total)), np.log(np.maximum(total, 0) + 1e-3), most], 1)
 
 
-def label_words(words: Words, toxic: np.ndarray, least_docs: int = 6, least_ratio: float = 12.0) -> np.ndarray:
+def label_words(texts: list[Words], toxic: np.ndarray, least_docs: int = 6, least_ratio: float = 12.0) -> list[np.ndarray]:
     """Word labels from document labels.
 
     A word of a toxic document is toxic if it, or one of its beginnings, occurs in at least
     ``least_docs`` toxic documents and ``least_ratio`` times as often there as in clean ones.
     """
-    doc = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-    label = np.zeros(len(doc), bool)
-    for column in words.features:
-        pairs = np.unique(doc * BUCKETS + column)
-        counts = [np.bincount(pairs[toxic[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS) for k in (0, 1)]
-        ratio = (counts[1] / max(1, toxic.sum())) / ((counts[0] + 0.5) / max(1, (1 - toxic).sum()))
-        label |= ((counts[1] >= least_docs) & (ratio >= least_ratio))[column]
-    return label & (toxic[doc] == 1)
+    counts = np.zeros((3, 2, BUCKETS))
+    docs = np.split(toxic, np.cumsum([len(words.first) - 1 for words in texts])[:-1])
+    for words, marks in zip(texts, docs):
+        doc = np.repeat(np.arange(len(marks)), np.diff(words.first))
+        for k, column in enumerate(words.features):
+            pairs = np.unique(doc * BUCKETS + column)
+            for mark in (0, 1):
+                counts[k, mark] += np.bincount(pairs[marks[pairs // BUCKETS] == mark] % BUCKETS, minlength=BUCKETS)
+    ratio = (counts[:, 1] / max(1, toxic.sum())) / ((counts[:, 0] + 0.5) / max(1, (1 - toxic).sum()))
+    telling = (counts[:, 1] >= least_docs) & (ratio >= least_ratio)
+    return [np.any([t[column] for t, column in zip(telling, words.features)], 0)
+            & np.repeat(marks == 1, np.diff(words.first)) for words, marks in zip(texts, docs)]
+
+
+class Lesson:
+    """Labelled words in short chains, and the slope of their likelihood."""
+
+    def __init__(self, words: Words, label: np.ndarray, stretch: int):
+        cuts = np.union1d(words.first, np.arange(0, len(label), stretch))
+        inner = np.ones(len(label), bool)  # words with a next word in their chain
+        inner[cuts[1:] - 1] = False
+        self.words, self.label, self.chains, self.at = words, label, Chains(cuts), np.flatnonzero(inner)
+        follows = 2 * label[self.at].astype(int) + label[self.at + 1]
+        self.seen = np.bincount(follows, minlength=4)
+
+    def slope(self, weights: np.ndarray, t: np.ndarray) -> np.ndarray:
+        odds = _odds(weights, self.words)
+        ahead, back = self.chains.forward(odds, t), self.chains.backward(odds, t)
+        miss = self.label - ahead * back / (1 + ahead * back)
+        later, before = (odds * back)[self.at + 1], ahead[self.at]
+        pair = np.stack([np.full(len(before), t[0, 0]), t[0, 1] * later, t[1, 0] * before, t[1, 1] * before * later])
+        gain = sum(np.bincount(column, miss, BUCKETS) for column in self.words.features)
+        return np.concatenate([gain, self.seen - (pair / pair.sum(0)).sum(1)])
 
 
 def fit(texts: list[str], toxic: list[int], steps: int = 25, rate: float = 0.3, ridge: float = 1e-4,
@@ -127,42 +152,24 @@ def fit(texts: list[str], toxic: list[int], steps: int = 25, rate: float = 0.3,
     """
     toxic = np.asarray(toxic, np.int64)
     data, offsets = text_bytes(pa.array(texts, pa.string()))
-    words = read_words(data, offsets)
-    weights, trans = np.zeros(BUCKETS), np.zeros((2, 2))
-    label = label_words(words, toxic)
-    if not label.any() or toxic.all():
-        return Tagger(weights - 30, np.ones((2, 2)), np.array([-30.0, 0, 0]))
-    cuts = np.union1d(words.first, np.arange(0, len(label), stretch))  # short chains take few steps
-    chains = Chains(cuts)
-    inner = np.ones(len(label), bool)  # words with a next word in their chain
-    inner[cuts[1:] - 1] = False
-    at = np.flatnonzero(inner)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (label[at].astype(int), label[at + 1].astype(int)), 1)
-    n = label.sum()
-    moments = [np.zeros(BUCKETS + 4), np.zeros(BUCKETS + 4)]
+    parts = [read_words(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]) for i, j in slices(offsets, 2 << 20)]
+    labels = label_words(parts, toxic) if parts else []
+    total = sum(int(label.sum()) for label in labels)
+    if not total or toxic.all():
+        return Tagger(np.full(BUCKETS, -30.0), np.ones((2, 2)), np.array([-30.0, 0, 0]))
+    lessons = [Lesson(words, label, stretch) for words, label in zip(parts, labels) if len(label)]
+    state, mean, square = np.zeros(BUCKETS + 4), np.zeros(BUCKETS + 4), np.zeros(BUCKETS + 4)
     for step in range(1, steps + 1):
-        t = np.exp(trans)
-        odds = _odds(weights, words)
-        ahead, back = chains.forward(odds, t), chains.backward(odds, t)
-        p = ahead * back / (1 + ahead * back)
-        later = odds[at + 1] * back[at + 1]
-        pair = np.stack([np.full(len(at), t[0, 0]), t[0, 1] * later, t[1, 0] * ahead[at], t[1, 1] * ahead[at] * later])
-        expected = (pair / pair.sum(0)).sum(1)
-        gain = sum(np.bincount(column, label - p, BUCKETS) for column in words.features)
-        slope = np.concatenate([gain, seen.ravel() - expected]) / n
-        slope -= ridge * np.concatenate([weights, trans.ravel()])
-        for k, power in enumerate((1, 2)):
-            decay = (0.9, 0.99)[k]
-            moments[k] = decay * moments[k] + (1 - decay) * slope ** power
-        move = rate * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-6)
-        weights, trans = weights + move[:-4], trans + move[-4:].reshape(2, 2)
-    tagger = Tagger(weights, np.exp(trans), np.zeros(3))
-    x = _evidence(tagger.marginals(words), words.first)
+        t = np.exp(state[-4:].reshape(2, 2))
+        slope = sum(lesson.slope(state[:-4], t) for lesson in lessons) / total - ridge * state
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        state = state + rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+    tagger = Tagger(state[:-4], np.exp(state[-4:].reshape(2, 2)), np.zeros(3))
+    x = np.concatenate([_evidence(tagger.marginals(words), words.first) for words in parts])
     for _ in range(25):  # logistic regression by Newton steps
         p = 1 / (1 + np.exp(-np.clip(x @ tagger.scale, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-1 * np.eye(3)
-        tagger.scale = tagger.scale + np.linalg.solve(curve, x.T @ (toxic - p) - 1e-1 * tagger.scale)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
+        tagger.scale = tagger.scale + np.linalg.solve(curve, x.T @ (toxic - p) - 0.1 * tagger.scale)
     return tagger
 
 
@@ -203,7 +210,7 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = 0.5, id_col
     def run(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for i, j in slices(offsets, 8 << 20):
+            for i, j in slices(offsets):
                 part, cuts = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
                 words = read_words(part, cuts)
                 marginals = model.value.marginals(words)
