@@ -20,13 +20,14 @@ C = F.col
 
 
 def fit_huber(rows: DataFrame, keys: Sequence[str] = ("symbol",), delta: float = 1.35, steps: int = 6,
-              ridge: float = 10.0, intercept: bool = True) -> DataFrame:
+              ridge: float = 10.0, intercept: bool = True, penalty: float = 0.0) -> DataFrame:
     """Fit ``label ~ intercept + weights . features`` per key under Huber loss
     (without the intercept when ``intercept`` is false).
 
     An L2 penalty of ``ridge`` times the (weighted) sample count shrinks the weights,
     which keeps the weighted systems well posed for collinear inputs and limits how far
-    the model extrapolates outside the training range.
+    the model extrapolates outside the training range. ``penalty`` is added to it and does
+    not grow with the samples.
     """
     keys = list(keys)
     ensure_checkpoint_dir(rows.sparkSession)
@@ -39,7 +40,7 @@ def fit_huber(rows: DataFrame, keys: Sequence[str] = ("symbol",), delta: float =
 
         @F.pandas_udf(linear.COEF_SCHEMA)
         def solve(p: pd.Series, v: pd.Series) -> pd.DataFrame:
-            out = [linear._fit_one(int(pp), vv, method, ridge * float(vv[0]), 0.0) for pp, vv in zip(p, v)]
+            out = [linear._fit_one(int(pp), vv, method, ridge * float(vv[0]) + penalty, 0.0) for pp, vv in zip(p, v)]
             return pd.DataFrame({"intercept": [o[0] for o in out], "weights": [o[1] for o in out]})
 
         coefs = stats.select(*keys, solve("p", "v").alias("_m")).select(

@@ -33,17 +33,16 @@ def _draws(p: int, d: int = N_FEATURES, seed: int = SEED):
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def fourier_features(features: pd.Series, gamma: pd.Series) -> pd.Series:
-    out = []
-    cache = {}
-    for x, g in zip(features, gamma):
-        x = np.asarray(x, dtype="float64")
-        p = len(x)
-        if p not in cache:
-            cache[p] = _draws(p)
-        omega, phase = cache[p]
-        z = np.sqrt(2.0 / N_FEATURES) * np.cos(np.sqrt(2.0 * g) * (omega[:, :p] @ x) + phase)
-        out.append(z.tolist())
-    return pd.Series(out)
+    out = pd.Series([None] * len(features), dtype=object)
+    width = features.map(len).to_numpy()
+    for p in np.unique(width):
+        at = np.flatnonzero(width == p)
+        omega, phase = _draws(int(p))
+        x = np.stack(features.iloc[at].to_numpy()).astype("float64")
+        scale = np.sqrt(2.0 * gamma.iloc[at].to_numpy(dtype="float64"))[:, None]
+        z = np.sqrt(2.0 / N_FEATURES) * np.cos(scale * (x @ omega[:, :p].T) + phase)
+        out.iloc[at] = pd.Series(list(z), index=at)
+    return out
 
 
 def kernel_gamma(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

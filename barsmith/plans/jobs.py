@@ -495,7 +495,8 @@ def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     z = z.join(stats, "symbol").withColumn("_s", F.when(F.col("_s") > 0, F.col("_s")).otherwise(F.lit(1.0)))
     train = z.where(F.col("split") == "train").select(
         "symbol", "features", ((F.col("label") - F.col("_m")) / F.col("_s")).alias("label"))
-    coefs = huber.fit_huber(train, delta=0.1, ridge=0.0, steps=8)
+    # Beyond its threshold d the Huber loss grows d times as fast as the absolute error, so C = 1 is a penalty of d.
+    coefs = huber.fit_huber(train, delta=0.1, ridge=0.0, penalty=0.1, steps=8)
     pred = linear.predict(z, coefs)
     return pred.select("symbol", "ts", "split", "label",
                        (F.col("prediction") * F.col("_s") + F.col("_m")).alias("prediction"))

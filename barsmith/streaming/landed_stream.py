@@ -7,24 +7,18 @@ latest candidate per key over all changes: the rule is a maximum over a total or
 so late rows are always applied, an older fetch never replaces a newer one, and a
 replayed batch (after a restart from the checkpoint) changes nothing.
 
-``start_latest_close_stream`` keeps per-symbol state (the symbol's bars) with
-``applyInPandasWithState`` and emits each symbol's latest close as batches arrive.
+``start_latest_close_stream`` is a streaming aggregate: per symbol it keeps the newest row
+and the set of days seen, and emits the symbol's latest close as batches arrive.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barsmith.sources import landed
-from barsmith.session import ship_package
 from barsmith.sources.tables import LANDED_BARS, table_path
 
 C = F.col
@@ -80,40 +74,14 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Latest close per symbol --------------------------------------------------------------------
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("last_ts", T.DateType()),
-    T.StructField("close", T.DoubleType()), T.StructField("volume", T.DoubleType()),
-    T.StructField("n_bars", T.LongType())])
-STATE_SCHEMA = T.StructType([T.StructField("bars", T.StringType())])
-
-
-def _latest_close(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State: the symbol's bars as {iso date: [fetched_at us, fetch_id, o, h, l, c, v]}."""
-    bars = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            day = row.ts.isoformat()
-            cand = [int(row.fetched_us), int(row.fetch_id), row.open, row.high, row.low, row.close, row.volume]
-            cur = bars.get(day)
-            if cur is None or cand > cur:
-                bars[day] = cand
-    state.update((json.dumps(bars),))
-    last = max(bars)
-    best = bars[last]
-    yield pd.DataFrame({"symbol": [key[0]], "last_ts": [pd.Timestamp(last).date()], "close": [best[5]],
-                        "volume": [best[6]], "n_bars": [len(bars)]})
-
-
 def start_latest_close_stream(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True,
                               max_files_per_trigger: int | None = None):
     """Start the latest-close stream; each batch appends the updated symbols to ``out_dir``/latest."""
-    ship_package(spark)
     stream = read_landed_stream(spark, data_dir, max_files_per_trigger)
     valid = landed.canonicalize(stream).where(landed.reject_reason().isNull())
-    valid = valid.select("symbol", "ts", *landed.VALUES, "fetch_id",
-                         F.unix_micros("fetched_at").alias("fetched_us"))
-    latest = valid.groupBy("symbol").applyInPandasWithState(
-        _latest_close, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    newest = F.max(F.struct("ts", F.unix_micros("fetched_at").alias("fetched_us"), "fetch_id", *landed.VALUES))
+    latest = valid.groupBy("symbol").agg(newest.alias("_n"), F.size(F.collect_set("ts")).cast("long").alias("n_bars")).select(
+        "symbol", C("_n.ts").alias("last_ts"), C("_n.close").alias("close"), C("_n.volume").alias("volume"), "n_bars")
     target = os.path.join(out_dir, "latest")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
