@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import components
@@ -30,8 +30,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndar
     doc = np.repeat(np.arange(len(length)), count)
     at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[doc]
     found = runs.hash(at, np.minimum(length[doc], n))
-    order = np.lexsort((found, doc))
-    found, doc = found[order], doc[order]
+    for a, b in zip(np.cumsum(count) - count, np.cumsum(count)):
+        found[a:b].sort()
     new = np.ones(len(doc), bool)
     new[1:] = (found[1:] != found[:-1]) | (doc[1:] != doc[:-1])
     return found[new], np.searchsorted(doc[new], np.arange(len(length) + 1))
@@ -49,12 +49,12 @@ class Similarity:
         self.tops = np.array(tops)
         self._spares: dict[int, int] = {}
 
-    def _difference(self, top: int) -> int:
+    def _difference(self, top):
         """The most shingles that tell linked sets apart, if the smaller one has at most ``top``."""
         return top * (100 - self.percent) // self.percent
 
     def spare(self, c: int) -> int:
-        """How many empty parts a set of class ``c`` hardly ever exceeds (four deviations)."""
+        """How many empty parts a set of class ``c`` hardly ever exceeds (three deviations)."""
         if c not in self._spares:
             most, size = self._difference(int(self.tops[c])), int(self.tops[c - 1]) + 1
             fits = (s for s in range(1, most) if self._empty(size, most + 1 + s) <= s)
@@ -64,33 +64,69 @@ class Similarity:
     @staticmethod
     def _empty(size: int, parts: int) -> float:
         mean = parts * (1 - 1 / parts) ** size
-        return mean + 4 * mean ** 0.5
+        return mean + 3 * mean ** 0.5
 
     def linked(self, common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * common >= self.percent * (a + b - common)
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of which two different but linked sets share at least one.
+    def signatures(self, shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of which two different but linked sets share at least one, and the size class of each.
 
+        ``cuts`` says where each set starts in ``shingles``, as does the third array returned in the others.
         The sets' difference is at most ``top * (100 - percent) / percent`` shingles, for the top
         size of the smaller set's class. Shingles are dealt by hash into more parts than that, so
         some part is equal in both. A part without shingles says little; there are as many parts
         more as a set may have empty ones, and only sets with more of them use those too.
         """
-        size, out = len(shingles), []
-        low, own = np.searchsorted(self.tops, [-(-size * self.percent // 100), size])
-        for c in range(int(low), int(own) + 1):
-            if c == 0:  # so small that only equal sets are linked
-                continue
-            spare = self.spare(c)
-            parts = self._difference(int(self.tops[c])) + 1 + spare
-            part = (mix(shingles + np.uint64(c)) % np.uint64(parts)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, part, mix(shingles))
-            filled = np.bincount(part, minlength=parts) > 0
-            use = np.flatnonzero(filled) if parts - filled.sum() <= spare else np.arange(parts)
-            out.append(mix(sums[use] + mix((use + (c << 32)).astype(np.uint64))))
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        size = np.diff(cuts)
+        low, own = np.searchsorted(self.tops, -(-size * self.percent // 100)), np.searchsorted(self.tops, size)
+        low = np.maximum(low, 1)  # sets of class 0 are so small that only equal ones are linked
+        owners, kinds, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for step in range(int((own - low).max(initial=-1)) + 1):
+            sets = np.flatnonzero(low + step <= own)
+            classes, n = low[sets] + step, size[sets]
+            known, place = np.unique(classes, return_inverse=True)
+            spare = np.array([self.spare(int(c)) for c in known])[place]
+            parts = self._difference(self.tops[classes]) + 1 + spare
+            begin = np.cumsum(parts) - parts
+            member = shingles[np.arange(n.sum()) + np.repeat(cuts[sets] - np.cumsum(n) + n, n)]
+            part = mix(member + np.repeat(classes, n).astype(np.uint64)) % np.repeat(parts, n).astype(np.uint64)
+            part = part.astype(np.int64) + np.repeat(begin, n)
+            sums = np.zeros(parts.sum(), np.uint64)
+            np.add.at(sums, part, mix(member))
+            filled = np.zeros(len(sums), bool)
+            filled[part] = True
+            sparse = parts - np.add.reduceat(filled, begin, dtype=np.int64) > spare
+            use = np.flatnonzero(filled | np.repeat(sparse, parts))
+            owner = np.repeat(np.arange(len(sets)), parts)[use]
+            owners.append(sets[owner])
+            kinds.append(classes[owner])
+            hashes.append(mix(sums[use] + mix((use - begin[owner] + (classes[owner] << 32)).astype(np.uint64))))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        first = np.searchsorted(owner[order], np.arange(len(cuts)))
+        return np.concatenate(hashes)[order], np.concatenate(kinds)[order], first
+
+
+def lead_nodes(batches):
+    """One row for each signature of a batch, with the smallest node that has it, and the links to that node.
+
+    A link is a pair of rows under a signature of its own. So a signature that very many nodes share
+    has one row for each batch in the shuffle that follows, and still connects the same nodes.
+    """
+    for batch in batches:
+        nodes, signatures = (batch.column(i).flatten().to_numpy() for i in (0, 1))
+        if not len(nodes):
+            continue
+        order = np.argsort(signatures)
+        nodes, signatures = nodes[order], signatures[order]
+        first = np.flatnonzero(np.diff(signatures, prepend=signatures[0] - 1))
+        lead = np.minimum.reduceat(nodes, first)
+        leads = np.repeat(lead, np.diff(np.append(first, len(nodes))))
+        pairs = np.unique(np.stack([leads, nodes])[:, leads < nodes], axis=1)
+        link = mix(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64)).view(np.int64)
+        yield pa.record_batch([pa.array(np.concatenate([signatures[first], link, link])),
+                               pa.array(np.concatenate([lead, pairs[0], pairs[1]]))], names=["signature", "node"])
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -166,7 +202,8 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
 
     Equal sets are merged first. Most texts lie at distance 1 from every other, where pivots can't
     tell them apart, so the space is first divided into clusters that certainly hold all links:
-    sets that share a signature (see ``Similarity``), connected. Each cluster is then joined by
+    sets that share a signature (see ``Similarity``), connected within their size class, so that
+    chance meetings don't chain texts of all sizes together. Each cluster is then joined by
     ``join_region``; one of more than ``REGION`` sets is dealt into blocks, each pair of which is
     a region of its own. No pair of documents ever becomes a row, only one edge per set and region.
 
@@ -185,13 +222,14 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
             for i, j in slices(offsets):
                 found, cuts = shingle_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ngram)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
-                signatures = [rule.signatures(found[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
+                signatures, classes, first = rule.signatures(found, cuts)
+                whole = mix(sums[cuts[1:]] - sums[cuts[:-1]])
+                nodes = mix(np.repeat(whole, np.diff(first)) + classes.astype(np.uint64))
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x.view(np.int64)))
+                         for x in (nodes, signatures)]
                 yield pa.record_batch(
-                    [batch.column(0).slice(i, j - i), pa.array(np.diff(cuts), pa.int64()),
-                     pa.array(mix(sums[cuts[1:]] - sums[cuts[:-1]]).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(s) for s in signatures]), pa.int32()),
-                                              pa.array(np.concatenate(signatures)))],
-                    names=["doc", "n_shingles", "set", "signatures"])
+                    [batch.column(0).slice(i, j - i), pa.array(np.diff(cuts), pa.int64()), pa.array(whole.view(np.int64)),
+                     *lists], names=["doc", "n_shingles", "set", "nodes", "signatures"])
 
     def load(batches):
         for batch in batches:
@@ -207,25 +245,25 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
         edges = np.array(join_region(sets, rule), np.int64).reshape(-1, 2)
         return pa.table({"u": ids[edges[:, 0]], "v": ids[edges[:, 1]]})
 
-    rows = stored(keyed.mapInArrow(fingerprints, f"doc {kind}, n_shingles long, set long, signatures array<long>"),
-                  "fingerprints")
+    rows = stored(keyed.mapInArrow(
+        fingerprints, f"doc {kind}, n_shingles long, set long, nodes array<long>, signatures array<long>"), "fingerprints")
     own = rows.where("n_shingles > 0")
-    signed = own.select("set", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").count().where("count > 1").select("signature")
-    shared = stored(signed.join(shared, "signature"), "signatures")
-    lowest = shared.groupBy("signature").agg(F.min("set").alias("low"))
-    clusters = stored(components(shared.join(lowest, "signature").where("set > low").select("set", "low")), "clusters")
+    signed = own.select("nodes", "signatures").mapInArrow(lead_nodes, "signature long, node long")
+    signed = signed.withColumn("low", F.min("node").over(Window.partitionBy("signature")))
+    clusters = components(signed.where("node > low").select("node", "low"))
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
+    nodes = own.select("set", F.explode(F.array_distinct("nodes")).alias("node")).distinct()
+    clusters = stored(nodes.join(clusters, "node").select("set", "component"), "clusters")
 
     blocks = F.ceil(F.col("sets") / (REGION / 2)).cast("int")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     regions = clusters.join(sizes, "component").withColumn("blocks", F.when(F.col("sets") <= REGION, 1).otherwise(blocks))
     regions = regions.withColumn("own", block).select(
-        F.col("node").alias("set"), "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        "set", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     regions = regions.select("set", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
-    chosen = own.join(clusters.select(F.col("node").alias("set")), "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
+    chosen = own.join(clusters, "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
     sets = keyed.join(chosen, "doc").select("set", "text").mapInArrow(load, "set long, shingles array<long>")
     edges = sets.join(regions, "set").groupBy("component", "a", "b").applyInArrow(join, "u long, v long")
 
