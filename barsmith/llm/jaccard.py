@@ -231,18 +231,15 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
                     [batch.column(0).slice(i, j - i), pa.array(np.diff(cuts), pa.int64()), pa.array(whole.view(np.int64)),
                      *lists], names=["doc", "n_shingles", "set", "nodes", "signatures"])
 
-    def load(batches):
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for i, j in slices(offsets):
-                found, cuts = shingle_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ngram)
-                yield pa.record_batch([batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(
-                    pa.array(cuts, pa.int32()), pa.array(found.view(np.int64)))], names=["set", "shingles"])
-
     def join(table):
-        ids = table.column("set").to_numpy()
-        sets = [s.values.to_numpy().view(np.uint64) for s in table.column("shingles")]
-        edges = np.array(join_region(sets, rule), np.int64).reshape(-1, 2)
+        ids, sets = table.column("set").to_numpy(), []
+        data, offsets = text_bytes(table.column("text").combine_chunks())
+        for i, j in slices(offsets):
+            found, cuts = shingle_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ngram)
+            sets.extend(found[a:b].copy() for a, b in zip(cuts[:-1], cuts[1:]))
+        # An id may stand on several texts; only the one that the set was made from counts.
+        right = np.array([mix(mix(s).sum(keepdims=True))[0] for s in sets]).view(np.int64) == ids
+        edges = np.array(join_region(sets, rule, np.flatnonzero(right)), np.int64).reshape(-1, 2)
         return pa.table({"u": ids[edges[:, 0]], "v": ids[edges[:, 1]]})
 
     rows = stored(keyed.mapInArrow(
@@ -263,9 +260,12 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
         "set", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     regions = regions.select("set", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
-    chosen = own.join(clusters, "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
-    sets = keyed.join(chosen, "doc").select("set", "text").mapInArrow(load, "set long, shingles array<long>")
-    edges = sets.join(regions, "set").groupBy("component", "a", "b").applyInArrow(join, "u long, v long")
+    regions = regions.groupBy("set").agg(F.collect_set(F.struct("component", "a", "b")).alias("regions"))
+
+    # Written first, so that Spark knows its size and only shuffles the texts if it must.
+    chosen = stored(own.groupBy("set").agg(F.min("doc").alias("doc")).join(regions, "set"), "chosen")
+    texts = keyed.join(chosen, "doc").select("set", "text", F.explode("regions").alias("region"))
+    edges = texts.select("set", "text", "region.*").groupBy("component", "a", "b").applyInArrow(join, "u long, v long")
 
     groups = components(edges).withColumnRenamed("node", "set")
     placed = stored(rows.select("doc", "n_shingles", "set").join(groups, "set", "left").select(
