@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
-from barsmith.operators.models import bayes, huber, kernel, linear, logistic
+from barsmith.operators.models import bayes, huber, kernel, linear, logistic, neighbours, trees
 from barsmith.plans import forecasting, runs, sequence
 from barsmith.session import work_path
 from barsmith.streaming import landed_stream
@@ -512,5 +512,67 @@ def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("symbol", "ts", "split", "label", "prediction")
 
 
+# Trees, forests and neighbours ---------------------------------------------------------------
+
+def _settings(rows: DataFrame, **values: int) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def _as_classes(predicted: DataFrame) -> DataFrame:
+    """Mean labels as classes: 1 above one half, else 0."""
+    return predicted.select("symbol", "ts", "split", F.col("label").cast("int").alias("label"),
+                            (F.col("prediction") > 0.5).cast("int").alias("prediction"))
+
+
+def tree_regression(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """Close predicted by one regression tree per symbol."""
+    return trees.predict_trees(_settings(_scaled(spark, data_dir), n_trees=1, max_depth=max_depth))
+
+
+def forest_regression(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Close predicted by the mean of many bootstrapped trees per symbol."""
+    return trees.predict_trees(_settings(_scaled(spark, data_dir), n_trees=n_trees, max_depth=max_depth))
+
+
+def tree_classifier(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """Next-bar direction predicted by one tree per symbol."""
+    rows = _settings(_classification_rows(spark, data_dir), n_trees=1, max_depth=max_depth)
+    return _as_classes(trees.predict_trees(rows))
+
+
+def forest_classifier(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Next-bar direction by the mean class share of many trees, each split drawing some predictors."""
+    rows = _settings(_classification_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth)
+    return _as_classes(trees.predict_trees(rows, root_subset=True))
+
+
+def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Close predicted as the mean of the nearest train rows of the symbol."""
+    return neighbours.predict_neighbours(_settings(_scaled(spark, data_dir), k=k))
+
+
+def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Next-bar direction by majority of the nearest train rows of the symbol."""
+    return _as_classes(neighbours.predict_neighbours(_settings(_classification_rows(spark, data_dir), k=k)))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 predictors that each symbol's regression forest relies on most."""
+    shares = trees.importances(_settings(_scaled(spark, data_dir), n_trees=100, max_depth=10))
+    return trees.top_importances(shares).select(
+        "symbol", "feature", "rank", "importance", (F.col("rank") == 1).alias("is_best"))
+
+
+def horizon_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest importances averaged over the models of all forecast horizons of a symbol."""
+    _, mh = _multi_horizon(spark, data_dir)
+    rows = mh.scaled.select("symbol", "horizon", "ts", "split", "feature_names", F.col("xs").alias("features"),
+                            F.col("ys").alias("label"))
+    shares = trees.importances(_settings(rows, n_trees=100, max_depth=10), ("symbol", "horizon"))
+    # All horizons of a symbol have the same predictors.
+    mean = shares.groupBy("symbol", "feature").agg(F.avg("importance").alias("importance"))
+    return trees.top_importances(mean).select("symbol", "feature", "rank", "importance")
+
+
 def extended_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended.extended_feature_table(load_bars(spark, data_dir))
