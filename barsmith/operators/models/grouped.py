@@ -38,4 +38,6 @@ def per_key(rows: DataFrame, keys: Sequence[str], result: str, columns: Sequence
         return out
 
     needed = dict.fromkeys([*keys, "ts", "split", "features", "label", *columns])
-    return rows.select(*needed).groupBy(*keys).applyInPandas(apply, schema)
+    # Fitting takes long for few bytes; a fixed number of partitions is not merged for being small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(*needed).repartition(partitions, *keys).groupBy(*keys).applyInPandas(apply, schema)

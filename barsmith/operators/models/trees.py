@@ -31,33 +31,40 @@ def grow(bins: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, dr
          rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """The mean label of every row's leaf, and the squared error that each predictor's splits remove.
 
-    Grows all nodes of a level at once. ``weight`` says how often a row is learned from; each node
-    chooses among ``drawn`` random predictors.
+    Grows all nodes of a level at once, from running sums over the rows in order of node and bin.
+    ``weight`` says how often a row is learned from; each node chooses among ``drawn`` random predictors.
     """
     n, p = bins.shape
-    size = int(bins.max(initial=0)) + 1
     node, nodes, gains = np.zeros(n, np.int64), 1, np.zeros(p)
-    centred = y - np.average(y, weights=weight)
-    least = 1e-10 * (weight * centred ** 2).sum()
-    own = weight > 0
+    centred = weight * (y - np.average(y, weights=weight))
+    least = 1e-10 * (centred ** 2).sum()
+    own = np.flatnonzero(weight)
+    order = own[bins[own].T.argsort(1, kind="stable")]  # a row of positions for each predictor
     for _ in range(max_depth if p else 0):
-        at = ((node[own, None] * p + np.arange(p)) * size + bins[own]).ravel()
-        count, total = (np.bincount(at, np.repeat(w[own], p), nodes * p * size).reshape(nodes, p, size).cumsum(2)
-                        for w in (weight, weight * centred))
-        rest, rest_total = count[:, :, -1:] - count, total[:, :, -1:] - total
-        gain = (total ** 2 / np.maximum(count, 1) + rest_total ** 2 / np.maximum(rest, 1)
-                - total[:, :, -1:] ** 2 / count[:, :, -1:])
-        gain[(count < 0.5) | (rest < 0.5)] = 0
+        by_node = node[order].astype(np.min_scalar_type(nodes)).argsort(1, kind="stable")
+        order = np.take_along_axis(order, by_node, 1)
+        of = node[order[0]]
+        first = np.searchsorted(of, np.arange(nodes + 1))
+        count, total = (np.pad(w[order].cumsum(1), ((0, 0), (1, 0))) for w in (weight, centred))
+        all_count, all_total = (np.diff(s[0, first])[of] for s in (count, total))
+        left, left_total = (s[:, 1:] - s[:, first[:-1]][:, of] for s in (count, total))
+        gain = (left_total ** 2 / left + (all_total - left_total) ** 2 / np.maximum(all_count - left, 1)
+                - all_total ** 2 / all_count)
+        value = bins[order, np.arange(p)[:, None]]
+        gain[:, :-1][(value[:, 1:] == value[:, :-1]) | (of[1:] != of[:-1])] = 0  # no split between these rows
+        gain[:, -1] = 0
+        best = np.maximum.reduceat(gain, first[:-1], 1)
         if drawn < p:
-            gain[rng.random((nodes, p)).argsort(1) >= drawn] = 0
-        gain = gain.reshape(nodes, -1)
-        best = gain.argmax(1)
-        most = gain[np.arange(nodes), best]
-        feature, cut = np.divmod(best, size)
+            best[rng.random(best.shape).argsort(0) >= drawn] = 0
+        feature, most = best.argmax(0), best.max(0)
         split = most > least
         if not split.any():
             break
         np.add.at(gains, feature[split], most[split])
+        at = np.flatnonzero(gain[feature[of], np.arange(len(of))] == most[of])
+        found, place = np.unique(of[at], return_index=True)
+        cut = np.zeros(nodes, np.int64)
+        cut[found] = value[feature[found], at[place]]
         right = split[node] & (bins[np.arange(n), feature[node]] > cut[node])
         _, node = np.unique(2 * node + right, return_inverse=True)
         nodes = int(node.max()) + 1

@@ -558,7 +558,8 @@ def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 predictors that each symbol's regression forest relies on most."""
-    shares = trees.importances(_settings(_scaled(spark, data_dir), n_trees=100, max_depth=10))
+    # Splits depend on the order of values alone, so unscaled rows give the same forest.
+    shares = trees.importances(_settings(_design(spark, data_dir), n_trees=100, max_depth=10))
     return trees.top_importances(shares).select(
         "symbol", "feature", "rank", "importance", (F.col("rank") == 1).alias("is_best"))
 
