@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import deque
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,6 @@ _LONG_HEX = re.compile(r"[0-9a-f]{24,}")  # the same matches as filtering all ru
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_SPACE = re.compile(r"\s")
 
 SPANS = "array<struct<kind: string, start: long, end: long, depth: int>>"
 
@@ -39,13 +39,26 @@ class Layer:
 
     __slots__ = ("text", "starts", "ends", "depth")
 
-    def __init__(self, text, starts, ends, depth):
+    def __init__(self, text, starts=None, ends=None, depth=0):
         self.text, self.starts, self.ends, self.depth = text, starts, ends, depth
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:  # the original itself
             return start, end
-        return min(self.starts[start:end]), max(self.ends[start:end])
+        return int(self.starts[start]), int(self.ends[end - 1])
+
+    def decoded(self, text: str, starts: np.ndarray, ends: np.ndarray) -> Layer:
+        """The layer of a text whose characters came from the given spans of this one, in order."""
+        if self.starts is not None:
+            starts, ends = self.starts[starts], self.ends[ends - 1]
+        return Layer(text, starts, ends, self.depth + 1)
+
+    def key(self) -> bytes:
+        """Equal for equal texts from the same places."""
+        digest = hashlib.blake2b(self.text.encode(), digest_size=16)
+        digest.update(self.starts.tobytes())
+        digest.update(self.ends.tobytes())
+        return digest.digest()
 
 
 def matches(text: str):
@@ -56,20 +69,6 @@ def matches(text: str):
                 yield kind, m.start(), m.end()
 
 
-def _regions(text: str, pattern: re.Pattern):
-    """Stretches without white space that hold a match, so that a decoded value keeps its context."""
-    at = 0
-    for m in pattern.finditer(text):
-        if m.start() < at:
-            continue
-        start = m.start()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
-        end = _SPACE.search(text, m.end())
-        at = end.start() if end else len(text)
-        yield start, at
-
-
 def _url_chars(run: str):
     """Characters of a run of %XX with their offsets in it."""
     raw = bytes.fromhex(run.replace("%", ""))
@@ -86,19 +85,26 @@ def _escape_char(m: re.Match) -> str:
 
 
 def _unescaped(layer: Layer, pattern: re.Pattern, chars):
-    """Layers in which the matches of ``pattern`` are replaced by the characters they stand for."""
-    for start, end in _regions(layer.text, pattern):
-        out, spans, at = [], [], start
-        for m in pattern.finditer(layer.text, start, end):
-            out.extend(layer.text[at:m.start()])
-            spans.extend((i, i + 1) for i in range(at, m.start()))
-            for char, a, b in chars(m):
-                out.append(char)
-                spans.append((m.start() + a, m.start() + b))
-            at = m.end()
-        out.extend(layer.text[at:end])
-        spans.extend((i, i + 1) for i in range(at, end))
-        yield "".join(out), spans
+    """The whole layer with the matches of ``pattern`` replaced by the characters they stand for.
+
+    Text around the matches stays, since a value may be encoded while its keyword is not.
+    """
+    text, out, runs, at = layer.text, [], [], 0
+    for m in pattern.finditer(text):
+        out.append(text[at:m.start()])
+        runs.append((at, 1, m.start() - at))  # first offset, width of a character, characters
+        for char, a, b in chars(m):
+            out.append(char)
+            runs.append((m.start() + a, b - a, 1))
+        at = m.end()
+    if runs:
+        out.append(text[at:])
+        runs.append((at, 1, len(text) - at))
+        first, width, count = np.array(runs).T
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        width = np.repeat(width, count)
+        starts = np.repeat(first, count) + place * width
+        yield layer.decoded("".join(out), starts, starts + width)
 
 
 def _inflated(raw: bytes) -> bytes | None:
@@ -130,14 +136,11 @@ def _base64_layers(layer: Layer):
         if text is None:
             continue
         if packed is not None:  # a compressed character comes from the whole blob
-            yield text, [m.span()] * len(text)
+            yield layer.decoded(text, np.full(len(text), m.start()), np.full(len(text), m.end()))
             continue
-        spans, at = [], 0
-        for char in text:
-            size = len(char.encode())
-            spans.append((m.start() + at * 4 // 3, min(m.end(), m.start() - (-(at + size) * 4 // 3))))
-            at += size
-        yield text, spans
+        ends = np.cumsum([len(char.encode()) for char in text])
+        starts = np.concatenate([[0], ends[:-1]])
+        yield layer.decoded(text, m.start() + starts * 4 // 3, m.start() - (-ends * 4 // 3))
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -149,7 +152,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     text as it is; spans of deeper layers are those of the encoded characters in the text.
     """
     found: dict[tuple[str, int, int], int] = {}
-    todo, seen = deque([Layer(text or "", None, None, 0)]), set()
+    todo, seen = deque([Layer(text or "")]), set()
     while todo:
         layer = todo.popleft()
         for kind, start, end in matches(layer.text):
@@ -159,12 +162,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             decoded += _unescaped(layer, _URL, lambda m: _url_chars(m[0]))
         if "\\" in layer.text:
             decoded += _unescaped(layer, _ESCAPE, lambda m: [(_escape_char(m), 0, len(m[0]))])
-        for new, spans in decoded:
-            where = [layer.span(a, b) for a, b in spans]
-            key = (hashlib.blake2b(new.encode(), digest_size=16).digest(), where[0][0], where[-1][1])
+        for new in decoded:
+            key = new.key()
             if key not in seen:
                 seen.add(key)
-                todo.append(Layer(new, [a for a, _ in where], [b for _, b in where], layer.depth + 1))
+                todo.append(new)
     return sorted(((k, a, b, depth) for (k, a, b), depth in found.items()), key=lambda x: (x[1], _ORDER[x[0]], x[2]))
 
 

@@ -121,6 +121,17 @@ def test_nested_secrets_map_to_the_encoded_characters():
     assert find_secrets(None) == [] and find_secrets("plain words only %zz \\q") == []
 
 
+def hidden(text):
+    """What the secrets found in decoded layers look like in the text itself."""
+    return {text[a:b] for _, a, b, depth in find_secrets(text) if depth > 0}
+
+
+def test_encoded_values_keep_the_keyword_before_a_space():
+    # Invented values, only to look like credentials.
+    for secret in ("password = %68%75%6e%74%65%72%32", 'secret": "ab\\u002Fcdefghijk', "token%3D hunter2"):
+        assert secret in hidden(f'é %41 {{"{secret}"}}'), secret
+
+
 def test_packing_is_a_round_trip(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     from barsmith.llm.packing import load_encoder
