@@ -107,13 +107,46 @@ def _unescaped(layer: Layer, pattern: re.Pattern, chars):
         yield layer.decoded("".join(out), starts, starts + width)
 
 
-def _inflated(raw: bytes) -> bytes | None:
-    if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and (raw[0] * 256 + raw[1]) % 31 == 0:
+def _inflated(raw: bytes) -> tuple[list[bytes], bytes]:
+    """What the gzip or zlib members at the start of ``raw`` hold, and the bytes after them.
+
+    A damaged member gives what comes before the damage.
+    """
+    members = []
+    while raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and (raw[0] * 256 + raw[1]) % 31 == 0:
+        stream = zlib.decompressobj(47)
         try:
-            return zlib.decompressobj(47).decompress(raw)
+            members.append(stream.decompress(raw))
         except zlib.error:
-            return None
-    return None
+            stream, part = zlib.decompressobj(47), bytearray()
+            try:
+                for i in range(len(raw)):
+                    part += stream.decompress(raw[i:i + 1])
+            except zlib.error:
+                return members + [bytes(part)] * bool(part), raw
+        raw = stream.unused_data.lstrip(b"\0")  # members may be padded
+    return members, raw
+
+
+def _unpacked(raw: bytes):
+    """The contents of compressed bytes, and of what is compressed in them, until nothing inflates.
+
+    Members are read as one value, as gzip does, and those after the first also alone, since they
+    may be compressed again where the first is not. Bytes seen before are not inflated again, so
+    archives that hold themselves end too.
+    """
+    todo, seen = [raw], set()
+    while todo:
+        value = todo.pop()
+        digest = hashlib.blake2b(value, digest_size=16).digest()
+        if digest in seen:
+            continue
+        seen.add(digest)
+        members, rest = _inflated(value)
+        if value is not raw:
+            yield value
+        if members:
+            todo += [b"".join(members), *members[1:], rest]
 
 
 def _readable(raw: bytes) -> str | None:
@@ -131,12 +164,10 @@ def _base64_layers(layer: Layer):
             raw = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
         except binascii.Error:
             continue
-        packed = _inflated(raw)
-        text = _readable(packed if packed is not None else raw)
-        if text is None:
-            continue
-        if packed is not None:  # a compressed character comes from the whole blob
+        for text in filter(None, map(_readable, _unpacked(raw))):  # each character comes from the whole blob
             yield layer.decoded(text, np.full(len(text), m.start()), np.full(len(text), m.end()))
+        text = _readable(raw)
+        if text is None:
             continue
         ends = np.cumsum([len(char.encode()) for char in text])
         starts = np.concatenate([[0], ends[:-1]])

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import os
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -132,6 +133,16 @@ def test_encoded_values_keep_the_keyword_before_a_space():
         assert secret in hidden(f'é %41 {{"{secret}"}}'), secret
 
 
+def test_secrets_in_repeated_and_joined_compression():
+    # An invented value, only to look like a credential.
+    secret, other = b"password=hunter2hunter2", gzip.compress(b"nothing here")
+    once = gzip.compress(secret)
+    for packed in (gzip.compress(once), zlib.compress(gzip.compress(once)), other + once, other + gzip.compress(once),
+                   other + bytes(8) + once, other + secret, once[:-8] + bytes(8)):
+        coded = base64.b64encode(packed).decode()
+        assert coded in hidden(f"see {coded} end"), packed
+
+
 def test_packing_is_a_round_trip(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     from barsmith.llm.packing import load_encoder
