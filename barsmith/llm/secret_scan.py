@@ -30,6 +30,8 @@ _LONG_HEX = re.compile(r"[0-9a-f]{24,}")  # the same matches as filtering all ru
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
+_PART = re.compile(r"[A-Za-z0-9+/_-]+")
 
 SPANS = "array<struct<kind: string, start: long, end: long, depth: int>>"
 
@@ -157,21 +159,50 @@ def _readable(raw: bytes) -> str | None:
     return text if text and all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def _base64_values(text: str):
+    """The parts, as ``(start, end)``, of each base64 value: one, or a part for each line.
+
+    A wrapped value has lines of one length and a shorter last one; its first line may begin after
+    other text. Where a word on the line before could be taken for its first line, the length
+    changes, so a value is tried from each such change; and the lines as a whole are tried too, for
+    values that are wrapped in another way.
+    """
+    for m in _BASE64.finditer(text):
+        yield [(m.start(), m.start() + len(m[0].rstrip("=")))]
+    for m in _WRAPPED.finditer(text) if "\n" in text else ():
+        parts = [x.span() for x in _PART.finditer(text, *m.span())]
+        size = [b - a for a, b in parts]
+        tried = {(0, len(parts))}
+        for i in range(len(parts) - 1):
+            if i == 0 or size[i] != size[i - 1]:
+                end = i + 2
+                while end < len(parts) and size[end - 1] == size[i + 1]:
+                    end += 1
+                tried.add((i, end))
+        for i, end in sorted(tried):
+            if sum(size[i:end]) >= 16:
+                yield parts[i:end]
+
+
 def _base64_layers(layer: Layer):
-    for m in _BASE64.finditer(layer.text):
-        code = m[0].rstrip("=").translate({45: 43, 95: 47})
+    for parts in _base64_values(layer.text):
+        code = "".join(layer.text[a:b] for a, b in parts).translate({45: 43, 95: 47})
         try:
             raw = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
         except binascii.Error:
             continue
+        start, end = parts[0][0], parts[-1][1]
+        padding = layer.text[end:end + 2]
+        end += len(padding) - len(padding.lstrip("="))
         for text in filter(None, map(_readable, _unpacked(raw))):  # each character comes from the whole blob
-            yield layer.decoded(text, np.full(len(text), m.start()), np.full(len(text), m.end()))
+            yield layer.decoded(text, np.full(len(text), start), np.full(len(text), end))
         text = _readable(raw)
         if text is None:
             continue
+        place = np.concatenate([np.arange(a, b) for a, b in parts])
         ends = np.cumsum([len(char.encode()) for char in text])
         starts = np.concatenate([[0], ends[:-1]])
-        yield layer.decoded(text, m.start() + starts * 4 // 3, m.start() - (-ends * 4 // 3))
+        yield layer.decoded(text, place[starts * 4 // 3], place[-(-ends * 4 // 3) - 1] + 1)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:

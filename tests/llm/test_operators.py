@@ -143,6 +143,23 @@ def test_secrets_in_repeated_and_joined_compression():
         assert coded in hidden(f"see {coded} end"), packed
 
 
+def test_secrets_in_wrapped_base64():
+    # Invented values, only to look like credentials, in invented surroundings.
+    secret = b"password=hunter2hunter2"
+    text = b"some words before it " * 3 + secret  # starts on a whole group of base64 characters
+    text += b" and after it" * 9
+    packed = gzip.compress(np.random.default_rng(0).bytes(150).hex().encode() + b" " + secret)
+    for width in (20, 64, 76):
+        for newline in ("\n", "\r\n", "\n    "):
+            for before, after in (("", ""), ("see attachment" + newline, newline + "end"), ("data: ", " end")):
+                lines = [newline.join(code[i:i + width] for i in range(0, len(code), width))
+                         for code in (base64.b64encode(x).decode() for x in (text, packed))]
+                plain, whole = (hidden(before + x + after) for x in lines)
+                parts = {"".join(x.split()) for x in plain}
+                assert any(secret in base64.b64decode(x + "=" * (-len(x) % 4)) for x in parts if len(x) % 4 != 1), lines[0]
+                assert any(lines[1].rstrip("=") in x for x in whole), lines[1]
+
+
 def test_packing_is_a_round_trip(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     from barsmith.llm.packing import load_encoder
