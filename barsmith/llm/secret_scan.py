@@ -32,6 +32,7 @@ _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
 _PART = re.compile(r"[A-Za-z0-9+/_-]+")
+_UTF16 = re.compile(rb"(?:[^\0]\0){4}")
 
 SPANS = "array<struct<kind: string, start: long, end: long, depth: int>>"
 
@@ -73,12 +74,11 @@ def matches(text: str):
 
 def _url_chars(run: str):
     """Characters of a run of %XX with their offsets in it."""
-    raw = bytes.fromhex(run.replace("%", ""))
     at = 0
-    for char in raw.decode("utf-8", "replace"):
-        size = 1 if char == "�" else len(char.encode())
-        yield char, 3 * at, 3 * min(at + size, len(raw))
-        at = min(at + size, len(raw) - 1)
+    for text, ends in _texts(bytes.fromhex(run.replace("%", "")), wide=False):
+        for char, end in zip(text, ends.tolist()):
+            yield char, 3 * at, 3 * end
+            at = end
 
 
 def _escape_char(m: re.Match) -> str:
@@ -151,12 +151,27 @@ def _unpacked(raw: bytes):
             todo += [b"".join(members), *members[1:], rest]
 
 
-def _readable(raw: bytes) -> str | None:
-    try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+def _texts(raw: bytes, wide: bool = True):
+    """The text of some bytes and the offset at which each character ends in them.
+
+    Bytes that are not UTF-8 become one replacement character each, so that they only hide what
+    they stand in. Where characters alternate with zero bytes, the text is also read as UTF-16.
+    """
+    found = [(raw.decode("utf-8", "surrogateescape"), 1)] if raw else []
+    if wide and _UTF16.search(raw):
+        order = "le" if raw[1::2].count(0) >= raw[::2].count(0) else "be"
+        found.append((raw[:len(raw) // 2 * 2].decode(f"utf-16-{order}", "surrogatepass"), 2))
+    for text, unit in found:
+        if text.isascii():
+            yield text, np.arange(unit, unit * len(text) + 1, unit)
+            continue
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        broken = codes >> 11 == 0xD800 >> 11
+        if unit == 1:
+            sizes = np.where(broken, 1, 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
+        else:
+            sizes = 2 + 2 * (codes > 0xFFFF)
+        yield np.where(broken, 0xFFFD, codes).astype("<u4").tobytes().decode("utf-32-le"), np.cumsum(sizes)
 
 
 def _base64_values(text: str):
@@ -194,15 +209,13 @@ def _base64_layers(layer: Layer):
         start, end = parts[0][0], parts[-1][1]
         padding = layer.text[end:end + 2]
         end += len(padding) - len(padding.lstrip("="))
-        for text in filter(None, map(_readable, _unpacked(raw))):  # each character comes from the whole blob
-            yield layer.decoded(text, np.full(len(text), start), np.full(len(text), end))
-        text = _readable(raw)
-        if text is None:
-            continue
+        for value in _unpacked(raw):
+            for text, _ in _texts(value):  # each character comes from the whole blob
+                yield layer.decoded(text, np.full(len(text), start), np.full(len(text), end))
         place = np.concatenate([np.arange(a, b) for a, b in parts])
-        ends = np.cumsum([len(char.encode()) for char in text])
-        starts = np.concatenate([[0], ends[:-1]])
-        yield layer.decoded(text, place[starts * 4 // 3], place[-(-ends * 4 // 3) - 1] + 1)
+        for text, ends in _texts(raw):
+            starts = np.concatenate([[0], ends[:-1]])
+            yield layer.decoded(text, place[starts * 4 // 3], place[-(-ends * 4 // 3) - 1] + 1)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:

@@ -160,6 +160,22 @@ def test_secrets_in_wrapped_base64():
                 assert any(lines[1].rstrip("=") in x for x in whole), lines[1]
 
 
+def test_secrets_beside_bytes_that_are_not_plain_text():
+    # An invented value, only to look like a credential, in text that is odd on purpose.
+    secret = "password=hunter2hunter2"
+    text = f"caf\u00e9 \u200b\x1b[31m {secret} \x00 end"
+    for raw in (b"\xef\xbb\xbf" + text.encode(), text.replace("\u200b", "").encode("latin-1"), text.encode("utf-16"),
+                text.encode("utf-16-le"), text.encode("utf-16-be"), b"\xe2\x82" + text.encode() + b"\xff"):
+        unit = 2 if b"p\0a" in raw or b"\0p\0a" in raw else 1
+        at = raw.index(b"p" if unit == 1 or raw[1::2].count(0) > raw[::2].count(0) else b"\0p")
+        start, end = at * 4 // 3, -(-(at + unit * len(secret)) * 4 // 3)
+        coded, packed = (base64.b64encode(x).decode() for x in (raw, gzip.compress(raw)))
+        assert ("assign", start, end, 1) in find_secrets(coded), raw
+        assert packed in hidden(packed), raw
+    url = "%E2%82%41%FFtoken%3Dhunter2"
+    assert hidden(url) == {"token%3Dhunter2"}
+
+
 def test_packing_is_a_round_trip(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     from barsmith.llm.packing import load_encoder
