@@ -15,19 +15,52 @@ from barsmith.session import ship_package
 #: Most vectors in one graph; a label with more has several, and every query visits each of them.
 SHARD = 20_000
 
+#: Beam widths to try; with a wider one a search costs more than comparing with every vector.
+BEAMS = (32, 64, 128, 256)
 
-def audited_beam(graph: Graph, queries: np.ndarray, least: float, recall: float, sample: int = 100) -> int:
-    """The first beam width, doubling from 32, that finds ``recall`` of a query sample's links.
+#: Queries that are searched or compared at a time.
+BLOCK = 250
 
-    The links of up to ``sample`` evenly spread queries are counted by brute force. A beam as wide
-    as the graph looks at everything, so the search for a width ends.
+
+def _compared(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, node)`` pairs of cosine >= ``least``, from comparing every query with every node."""
+    q, node = np.nonzero(queries @ graph.vectors.T >= least - 1e-9)
+    exact = np.einsum("nd,nd->n", graph.vectors[node], queries[q]) >= least  # as the graph decides
+    return q[exact], node[exact]
+
+
+def linked(graph: Graph, own: np.ndarray, queries: np.ndarray, least: float, recall: float, enough: int = 100):
+    """Blocks of ``(query, node)`` pairs of cosine >= ``least`` whose ids differ; ``own`` are the queries' ids.
+
+    Queries are drawn and compared with every node until ``enough`` of them have links. The graph is
+    searched with the first beam in ``BEAMS`` that finds ``recall`` of a drawn query's links on
+    average, so queries with many links count no more than others. If none does, for instance
+    because parts of the graph are not connected, all queries are compared with every node.
     """
-    probe = queries[::max(1, len(queries) // sample)]
-    true = np.count_nonzero(probe @ graph.vectors.T >= least)
-    beam = 32
-    while beam < len(graph.ids) and len(graph.within(probe, least, beam)[0]) < recall * true:
-        beam *= 2
-    return min(beam, len(graph.ids))
+    def others(rows, found):
+        q, node = rows[found[0]], found[1]
+        other = own[q] != graph.ids[node]
+        return q[other], node[other]
+
+    order, known, at, hits = np.random.default_rng(0).permutation(len(own)), [], 0, 0
+    while at < len(own) and hits < enough:
+        rows = order[at:at + BLOCK]
+        known.append(others(rows, _compared(graph, queries[rows], least)))
+        hits += len(np.unique(known[-1][0]))
+        at += BLOCK
+    if at >= len(own):
+        yield from known
+        return
+    probe, true = np.unique(np.concatenate([q for q, _ in known]), return_counts=True)
+
+    def share(beam):
+        q, _ = others(probe, graph.within(queries[probe], least, beam))
+        return (np.bincount(q, minlength=len(own))[probe] / true).mean()
+
+    beam = next((b for b in BEAMS if share(b) >= recall), None)
+    for i in range(0, len(own), BLOCK):
+        rows = np.arange(i, min(i + BLOCK, len(own)))
+        yield others(rows, graph.within(queries[rows], least, beam) if beam else _compared(graph, queries[rows], least))
 
 
 def merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,8 +87,9 @@ def near_vectors(table: DataFrame, least: float = 0.93, recall: float = 0.99, id
 
     Equal vectors are merged first. Each label's vectors are dealt into shards of about ``SHARD``;
     each shard gets a graph, which is stored, and every block of queries of the label searches every
-    shard's graph with a beam that passes an audit against brute force. Links found are verified in
-    double precision; tasks return a count per vector and a tree per group, never the pairs.
+    shard's graph with a beam that passes an audit against brute force, or is compared with all its
+    vectors if none does. Links found are verified in double precision; tasks return a count per
+    vector and a tree per group, never the pairs.
 
     Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that links
     lead to) and ``kept`` (whether that is its own). Vectors that are null, empty or zero, hold null
@@ -94,13 +128,9 @@ def near_vectors(table: DataFrame, least: float = 0.93, recall: float = 0.99, id
         graph = Graph(ids, np.frombuffer(row["vectors"]).reshape(len(ids), -1),
                       [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in row["layers"]], order)
         own, queries = part["id"].to_numpy(), _unit(part["vector"])
-        beam = audited_beam(graph, queries, least, recall)
         links, group = np.zeros(len(own), np.int64), np.arange(len(own) + len(ids))
-        for i in range(0, len(own), 500):
-            q, node = graph.within(queries[i:i + 500], least, beam)
-            q = q + i
-            other = own[q] != ids[node]
-            np.add.at(links, q[other], copies[node[other]])
+        for q, node in linked(graph, own, queries, least, recall):
+            np.add.at(links, q, copies[node])
             group = merge(group, q, node + len(own))
         every = np.concatenate([own, ids])
         return pd.DataFrame({"id": every, "links": np.concatenate([links, np.zeros(len(ids), np.int64)]),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm.exact import exact_duplicates
+from barsmith.llm.hnsw import Graph
 from barsmith.llm.jaccard import similar_texts
 from barsmith.llm.lines import dedupe_lines
 from barsmith.llm.mixing import mix
@@ -20,7 +21,7 @@ from barsmith.llm.repeats import remove_repeats
 from barsmith.llm.secret_scan import find_secrets, scan_secrets
 from barsmith.llm.sharding import balanced_shards
 from barsmith.llm.toxicity import fit, fit_tagger, tag_toxicity
-from barsmith.llm.vectors import near_vectors
+from barsmith.llm.vectors import linked, near_vectors
 
 DOCS = "doc_id long, text string, doc string, size int"  # the last two clash with inner names
 
@@ -238,3 +239,21 @@ def test_similar_vectors_match_brute_force(spark):
     found = np.array([got[i].n_links for i in range(900)])
     assert true.sum() > 1000 and (found <= true).all() and found.sum() >= 0.99 * true.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 904)) and len(got) == 904
+
+
+def test_rare_links_are_found_in_a_graph_that_is_not_connected():
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((3000, 16))
+    x[:600] = x[0] + 0.05 * rng.standard_normal((600, 16))  # one large group
+    x[2000:2400] = x[1000:1400] + 0.05 * rng.standard_normal((400, 16))  # and pairs
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    ids = np.arange(3000)
+    graph = Graph.build(ids, x)
+    for links in graph.layers:  # only the large group stays linked
+        links[600:] = -1
+        links[links >= 600] = -1
+    graph.order = np.concatenate([graph.order[graph.order < 600], graph.order[graph.order >= 600]])
+    found = {(a, b) for q, node in linked(graph, ids, x, 0.93, 0.99) for a, b in zip(q.tolist(), node.tolist())}
+    near = x @ x.T >= 0.93
+    np.fill_diagonal(near, False)
+    assert found == set(zip(*(i.tolist() for i in np.nonzero(near))))
