@@ -17,7 +17,7 @@ def squeezed(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", digests: bool = False) -> DataFrame:
     """Find documents whose texts are equal up to white space; the smallest id of a group stays.
 
     Documents are grouped by length; where a length repeats, by a hash of the first
@@ -29,6 +29,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, id_col: str = "doc
     Returns one row per input row: the id, ``keep_id``, ``group_size`` and ``kept``. Null texts
     equal empty ones. Rows that repeat an id and text form a group, in which each counts as kept
     if it has the smallest id. Null ids never win over others. Other columns are ignored.
+    With ``digests`` every text is hashed, and ``text_sha256`` is returned too.
     """
     norm = squeezed(F.col(text_col))
     slim = docs.select(F.col(id_col).alias("doc"), norm.alias("norm"))
@@ -41,11 +42,14 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, id_col: str = "doc
     bucket = F.pmod(F.xxhash64("chars", "prefix"), F.lit(BUCKETS))
     marked = groups.select(bucket.alias("bucket")).distinct().withColumn("again", F.lit(True))
 
+    digest = F.unhex(F.sha2("norm", 256))
     rows = stored(keyed.withColumn("bucket", bucket).join(F.broadcast(marked), "bucket", "left").select(
-        "doc", F.when(F.col("again"), F.unhex(F.sha2("norm", 256))).alias("digest")), "digests")
-    hashed = rows.where("digest is not null")
+        "doc", "again", (digest if digests else F.when(F.col("again"), digest)).alias("digest")), "digests")
+    hashed = rows.where("again")
     winners = hashed.groupBy("digest").agg(F.min("doc").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    alone = rows.where("digest is null").select("doc", F.col("doc").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    found = hashed.join(winners, "digest").select("doc", "keep_id", "group_size").unionByName(alone)
+    alone = rows.where("again is null").select(
+        "doc", F.col("doc").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
+    found = hashed.join(winners, "digest").select("doc", "keep_id", "group_size", "digest").unionByName(alone)
     return found.select(F.col("doc").alias(id_col), "keep_id", "group_size",
-                        F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"))
+                        F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"),
+                        *[F.lower(F.hex("digest")).alias("text_sha256")] * digests)

@@ -215,6 +215,8 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
     rule = Similarity(percent)
     keyed = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     kind = keyed.schema["doc"].dataType.simpleString()
+    # Texts without an id are told apart by a hash.
+    keyed = keyed.withColumn("hash", F.when(F.col("doc").isNull(), F.xxhash64("text")))
 
     def fingerprints(batches):
         for batch in batches:
@@ -229,7 +231,8 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
                          for x in (nodes, signatures)]
                 yield pa.record_batch(
                     [batch.column(0).slice(i, j - i), pa.array(np.diff(cuts), pa.int64()), pa.array(whole.view(np.int64)),
-                     *lists], names=["doc", "n_shingles", "set", "nodes", "signatures"])
+                     *lists, batch.column(2).slice(i, j - i)],
+                    names=["doc", "n_shingles", "set", "nodes", "signatures", "hash"])
 
     def join(table):
         ids, sets = table.column("set").to_numpy(), []
@@ -239,11 +242,14 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
             sets.extend(found[a:b].copy() for a, b in zip(cuts[:-1], cuts[1:]))
         # An id may stand on several texts; only the one that the set was made from counts.
         right = np.array([mix(mix(s).sum(keepdims=True))[0] for s in sets]).view(np.int64) == ids
-        edges = np.array(join_region(sets, rule, np.flatnonzero(right)), np.int64).reshape(-1, 2)
+        right = np.flatnonzero(right)
+        right = np.sort(right[np.unique(ids[right], return_index=True)[1]])  # rows may repeat an id and text
+        edges = np.array(join_region(sets, rule, right), np.int64).reshape(-1, 2)
         return pa.table({"u": ids[edges[:, 0]], "v": ids[edges[:, 1]]})
 
     rows = stored(keyed.mapInArrow(
-        fingerprints, f"doc {kind}, n_shingles long, set long, nodes array<long>, signatures array<long>"), "fingerprints")
+        fingerprints, f"doc {kind}, n_shingles long, set long, nodes array<long>, signatures array<long>, hash long"),
+        "fingerprints")
     own = rows.where("n_shingles > 0")
     signed = own.select("nodes", "signatures").mapInArrow(lead_nodes, "signature long, node long")
     signed = signed.withColumn("low", F.min("node").over(Window.partitionBy("signature")))
@@ -263,8 +269,10 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
     regions = regions.groupBy("set").agg(F.collect_set(F.struct("component", "a", "b")).alias("regions"))
 
     # Written first, so that Spark knows its size and only shuffles the texts if it must.
-    chosen = stored(own.groupBy("set").agg(F.min("doc").alias("doc")).join(regions, "set"), "chosen")
-    texts = keyed.join(chosen, "doc").select("set", "text", F.explode("regions").alias("region"))
+    chosen = stored(own.groupBy("set").agg(F.min("doc").alias("id"), F.min("hash").alias("id_hash")).join(regions, "set"), "chosen")
+    named = keyed.where("doc is not null").join(chosen, F.col("doc") == F.col("id"))
+    nameless = keyed.where("doc is null").join(chosen.where("id is null"), F.col("hash") == F.col("id_hash"))
+    texts = named.unionByName(nameless).select("set", "text", F.explode("regions").alias("region"))
     edges = texts.select("set", "text", "region.*").groupBy("component", "a", "b").applyInArrow(join, "u long, v long")
 
     groups = components(edges).withColumnRenamed("node", "set")

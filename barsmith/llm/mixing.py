@@ -54,7 +54,8 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int, sharpne
     total = sum(raw[1:], raw[0])
     found = scored.select("doc", "tokens", F.array(*[r / total for r in raw]).alias("p"))
     even = F.array(*[F.lit(1.0 / n_domains)] * n_domains)
-    return docs.select("doc").join(found, "doc", "left").select(
+    found = found.withColumnRenamed("doc", "same")
+    return docs.select("doc").join(found, F.col("doc").eqNullSafe(F.col("same")), "left").select(
         "doc", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), F.coalesce("p", even).alias("p"))
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.exact import exact_duplicates, squeezed
+from barsmith.llm.exact import exact_duplicates
 from barsmith.llm.jaccard import similar_texts
 from barsmith.llm.lines import dedupe_lines
 from barsmith.llm.mixing import mix
@@ -42,10 +42,7 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, with the text's digest."""
-    docs = read(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(squeezed(F.col("text")), 256).alias("text_sha256")).distinct()
-    return exact_duplicates(docs).join(digests, "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_duplicates(read(spark, data_dir, "documents"), digests=True)
 
 
 def default_ranks() -> str:

@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -17,6 +18,7 @@ from barsmith.llm.jaccard import similar_texts
 from barsmith.llm.lines import dedupe_lines
 from barsmith.llm.mixing import mix
 from barsmith.llm.packing import fill_windows, pack
+from barsmith.llm.queries import equal_texts
 from barsmith.llm.repeats import remove_repeats
 from barsmith.llm.secret_scan import find_secrets, scan_secrets
 from barsmith.llm.sharding import balanced_shards
@@ -257,3 +259,17 @@ def test_rare_links_are_found_in_a_graph_that_is_not_connected():
     near = x @ x.T >= 0.93
     np.fill_diagonal(near, False)
     assert found == set(zip(*(i.tolist() for i in np.nonzero(near))))
+
+
+def test_rows_without_an_id_or_with_a_shared_one_count(spark, tmp_path):
+    w = words(8, 400)
+    first, middle, last = (" ".join(w[k:k + 300]) for k in (0, 25, 50))  # 85 % alike, first and last 71 %
+    rows = [(1, first), (None, middle), (None, middle), (2, last), (3, "one text"), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = Counter((r.doc_id, r.text_sha256) for r in equal_texts(spark, str(tmp_path)).collect())
+    assert got == Counter((i, hashlib.sha256(t.encode()).hexdigest()) for i, t in rows)
+    labels = spark.createDataFrame([(1, "a"), (3, "b")], "doc_id long, label string")
+    assert all(r.tokens > 0 for r in mix(docs, labels, {"a": 0.5, "b": 0.5}).collect())
+    groups = {r.doc_id: r.component_id for r in similar_texts(docs).collect()}
+    assert groups == {1: 1, None: 1, 2: 1, 3: 3}
