@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.tables import labelled_sample, stored
 
-#: Word features are hashed to this many buckets, which bounds the classifier's table.
+#: Words and their forms are each hashed to this many buckets, which bounds the classifier's table.
 BUCKETS = 1 << 12
 
 
 def _features(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row per word with its feature: how it ends, or that it repeats the word before it."""
+    """One row per word with two features: ``form``, how it ends or that it repeats the word before
+    it, and ``word``, the whole word."""
     words = F.split(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+")
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
     word = F.col("pair.word")
     feature = F.when(word == F.col("pair.before"), F.lit("=")).otherwise(F.right(word, F.lit(2)))
     return docs.select(*keep, F.explode(pairs).alias("pair")).where(word != "").select(
-        *keep, F.pmod(F.xxhash64(feature), F.lit(BUCKETS)).alias("bucket"))
+        *keep, F.pmod(F.xxhash64(feature), F.lit(BUCKETS)).alias("form"),
+        (F.pmod(F.xxhash64(word), F.lit(BUCKETS)) + BUCKETS).alias("word"))
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], max_docs: int = 10_000,
@@ -26,17 +28,18 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], max_docs
     """A naive Bayes table of word features: ``bucket`` and ``weights``, a log-likelihood per domain.
 
     Uses at most ``max_docs`` of the documents that ``labels`` puts in one of the ``domains``; see
-    ``labelled_sample``. Every bucket has a row, so the table has ``BUCKETS`` rows.
+    ``labelled_sample``. Every bucket has a row, so the table has twice ``BUCKETS`` rows.
     """
     known = labels.where(F.col("label").isin(domains))
     sample = labelled_sample(docs, known, max_docs, id_col, text_col).withColumnRenamed("label", "domain")
-    counts = _features(sample, "domain").groupBy("bucket").agg(
+    features = _features(sample, "domain").select("domain", F.explode(F.array("form", "word")).alias("bucket"))
+    counts = features.groupBy("bucket").agg(
         *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{k}") for k, d in enumerate(domains)])
-    every = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").fillna(0)
+    every = docs.sparkSession.range(2 * BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").fillna(0)
     every = stored(every, "domains")
     totals = every.agg(*[F.sum(f"n{k}") for k in range(len(domains))]).first()
     return every.select("bucket", F.array(*[
-        F.log((F.col(f"n{k}") + 0.5) / F.lit(total + 0.5 * BUCKETS)) for k, total in enumerate(totals)]).alias("weights"))
+        F.log((F.col(f"n{k}") + 0.5) / F.lit(total / 2 + 0.5 * BUCKETS)) for k, total in enumerate(totals)]).alias("weights"))
 
 
 def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int, sharpness: float = 30.0) -> DataFrame:
@@ -46,9 +49,11 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int, sharpne
     had that many independent words; otherwise long texts would all be certain. A text without
     words has equal probabilities.
     """
-    scored = _features(docs, "doc").join(F.broadcast(model), "bucket").groupBy("doc").agg(
+    form, word = (F.broadcast(model.select(F.col("bucket").alias(x), F.col("weights").alias(f"{x}_weights")))
+                  for x in ("form", "word"))
+    scored = _features(docs, "doc").join(form, "form").join(word, "word").groupBy("doc").agg(
         F.count(F.lit(1)).alias("tokens"),
-        *[F.avg(F.col("weights")[k]).alias(f"w{k}") for k in range(n_domains)])
+        *[F.avg(F.col("form_weights")[k] + F.col("word_weights")[k]).alias(f"w{k}") for k in range(n_domains)])
     top = F.greatest(*[F.col(f"w{k}") for k in range(n_domains)]) if n_domains > 1 else F.col("w0")
     raw = [F.exp((F.col(f"w{k}") - top) * sharpness) for k in range(n_domains)]
     total = sum(raw[1:], raw[0])

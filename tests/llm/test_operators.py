@@ -273,3 +273,12 @@ def test_rows_without_an_id_or_with_a_shared_one_count(spark, tmp_path):
     assert all(r.tokens > 0 for r in mix(docs, labels, {"a": 0.5, "b": 0.5}).collect())
     groups = {r.doc_id: r.component_id for r in similar_texts(docs).collect()}
     assert groups == {1: 1, None: 1, 2: 1, 3: 3}
+
+
+def test_mixing_tells_domains_by_their_words(spark):
+    def text(i):  # both domains have the same endings
+        return " ".join(f"{'sea' if i % 4 else 'sky'}{x}" for x in np.random.default_rng(i).integers(10, 60, 40))
+    docs = table(spark, [text(i) for i in range(200)])
+    labels = spark.createDataFrame([(i, "a" if i % 4 else "z") for i in range(100)], "doc_id long, label string")
+    rows = mix(docs, labels, {"a": 0.5, "z": 0.5}).collect()
+    assert all((r.p[1] > 0.9) == (r.doc_id % 4 == 0) and (r.p[0] > 0.9) == (r.doc_id % 4 > 0) for r in rows)
