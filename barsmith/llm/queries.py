@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.divergence import source_divergence
 from barsmith.llm.exact import exact_duplicates
+from barsmith.llm.infill import fill_in_middle, restored
 from barsmith.llm.jaccard import similar_texts
 from barsmith.llm.lines import dedupe_lines
+from barsmith.llm.main_text import extract_main_text
 from barsmith.llm.mixing import mix
 from barsmith.llm.packing import pack
 from barsmith.llm.repeats import remove_repeats
@@ -106,3 +109,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of equal label with a cosine of at least 0.93."""
     return near_vectors(read(spark, data_dir, "embeddings"), least=0.93)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read(spark, data_dir, "pages"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, with digests of the result and of the text restored from it."""
+    found = fill_in_middle(read(spark, data_dir, "documents"), seed=1, plain_percent=10, suffix_first_percent=20)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that each overuses."""
+    return source_divergence(read(spark, data_dir, "documents"), min_docs=30, smoothing=5, top=50)
