@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +63,16 @@ def predict_gaussian_nb(rows: DataFrame, model: DataFrame, keys: Sequence[str] =
         (C("_s1") > C("_s0")).cast("int"))
     out = df.withColumns({"probability": prob, "prediction": pred})
     return out.drop("_lp0", "_m0", "_v0", "_lp1", "_m1", "_v1", "_s0", "_s1")
+
+
+def decide(x: np.ndarray, y: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Log-odds of class 1 for every row of one key; its one class if the train rows have no other."""
+    known, one = x[train], y[train] > 0.5
+    if one.all() or not one.any():
+        return np.full(len(y), 1.0 if one.all() else -1.0)
+    smoothing = VAR_SMOOTHING * (known.var(0).max() if x.shape[1] else 0.0)
+    odds = np.full(len(y), math.log(one.mean() / (1 - one.mean())))
+    for rows, sign in ((known[one], 1), (known[~one], -1)):
+        spread = np.maximum(rows.var(0) + smoothing, 1e-300)
+        odds -= sign * (0.5 * np.log(spread).sum() + ((x - rows.mean(0)) ** 2 / (2 * spread)).sum(1))
+    return odds

@@ -136,6 +136,15 @@ def _fit_one(p: int, v, method: str, alpha: float, l1_ratio: float):
     return float(my - mx @ w), [float(x) for x in w]
 
 
+def fit_rows(x: np.ndarray, y: np.ndarray, method: str, alpha: float = 1.0,
+             l1_ratio: float = 0.5) -> tuple[float, np.ndarray]:
+    """Intercept and weights of one model, from its rows; values are shifted first, to keep sums small."""
+    at, height = (x[0], y[0]) if len(y) else (0.0, 0.0)
+    intercept, weights = _fit_one(x.shape[1], _stat_vector(x - at, y - height), method, alpha, l1_ratio)
+    weights = np.array(weights)
+    return intercept + height - float(np.dot(weights, at)), weights
+
+
 def fit_linear(rows: DataFrame, keys: Sequence[str] = ("symbol",), method: str = "ols",
                alpha: float | Column = 1.0, l1_ratio: float | Column = 0.5) -> DataFrame:
     """Fit one linear model per key on ``rows`` (features array, label).

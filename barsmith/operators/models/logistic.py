@@ -1,10 +1,4 @@
-"""L2-penalised logistic regression per key, by Newton's method on Spark aggregates.
-
-Each Newton step is one distributed pass: rows are joined with the current
-coefficients, every Arrow batch contributes the weighted Gram matrix
-``X' diag(p(1-p)) X`` and gradient ``X'(p - y)`` per key, the sums are solved per key,
-and the new coefficients are checkpointed so the lineage does not grow with steps.
-"""
+"""L2-penalised logistic regression per key, by Newton's method on the rows of one key at a time."""
 
 from __future__ import annotations
 
@@ -16,69 +10,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.operators.models.linear import COEF_SCHEMA, _unpack, dot, gram
-from barsmith.session import ensure_checkpoint_dir
+from barsmith.operators.models.linear import COEF_SCHEMA, dot
+from barsmith.session import ship_package
 
 C = F.col
 
 
-def _sigmoid(z):
-    return 1.0 / (1.0 + F.exp(-z))
+def solve(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> tuple[float, np.ndarray]:
+    """Intercept and weights that minimise ``0.5|w|² + c * sum(log loss)``; the intercept is free.
 
+    Steps are halved while they raise the objective, so every step lowers it until none can. With
+    labels of one class the intercept has no finite optimum; it ends where the loss is below rounding.
+    """
+    ones = np.column_stack([np.ones(len(y)), x])
+    penalty = np.append(0.0, np.ones(x.shape[1]))
 
-def fit_logistic(rows: DataFrame, keys: Sequence[str] = ("symbol",), c: float = 1.0,
-                 max_steps: int = 30, tol: float = 1e-9) -> DataFrame:
-    """Minimise ``0.5|w|² + c * sum(log loss)`` per key (intercept unpenalised).
+    def cost(w: np.ndarray) -> float:
+        return 0.5 * (penalty * w * w).sum() + c * np.logaddexp(0, np.where(y > 0.5, -1, 1) * (ones @ w)).sum()
 
-    ``rows`` has ``features`` (array) and an integer ``label`` in {0, 1}.
-    Returns (keys..., intercept, weights).
-    """
+    w = np.zeros(ones.shape[1])
+    now = cost(w)
+    while True:
+        p = 1 / (1 + np.exp(-np.clip(ones @ w, -700, 700)))
+        slope = penalty * w + c * ones.T @ (p - y)
+        curve = c * (ones * (p * (1 - p))[:, None]).T @ ones + np.diag(penalty + 1e-12)
+        step = np.linalg.solve(curve, slope)
+        while (new := cost(w - step)) > now and np.abs(step).max() > 1e-12:
+            step /= 2
+        if not new < now - 1e-13 * max(1.0, abs(now)):
+            return float(w[0]), w[1:]
+        w, now = w - step, new
+
+
+def decide(x: np.ndarray, y: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Log-odds of class 1 for every row."""
+    intercept, weights = solve(x[train], y[train])
+    return intercept + x @ weights
+
+
+def fit_logistic(rows: DataFrame, keys: Sequence[str] = ("symbol",), c: float = 1.0) -> DataFrame:
+    """One model per key on ``rows`` (features array, label 0 or 1): (keys..., intercept, weights)."""
     keys = list(keys)
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = rows.select(*keys, "features", C("label").cast("double").alias("y"))
-    coefs = base.groupBy(*keys).agg(F.first(F.size("features")).alias("_p")).select(
-        *keys, F.lit(0.0).alias("intercept"),
-        F.array_repeat(F.lit(0.0), C("_p")).alias("weights")).checkpoint(eager=True)
-
-    @F.pandas_udf(T.StructType(COEF_SCHEMA.fields + [T.StructField("step", T.DoubleType())]))
-    def newton(p: pd.Series, v: pd.Series, b: pd.Series, w: pd.Series) -> pd.DataFrame:
-        ib, iw, st = [], [], []
-        for pp, vv, bb, ww in zip(p, v, b, w):
-            pp = int(pp)
-            vv = np.asarray(vv, dtype="float64")
-            # With row weights s = p(1-p) and target r = (p - y) / s, the statistics give
-            # sum s, sum s*r = sum(p - y), X's, X's r = X'(p - y) and X'SX.
-            n_s, s_r, _, sx, xr, xx = _unpack(pp, vv)
-            wv = np.asarray(ww, dtype="float64")
-            h = np.zeros((pp + 1, pp + 1))
-            h[0, 0] = c * n_s
-            h[0, 1:] = h[1:, 0] = c * sx
-            h[1:, 1:] = c * xx + np.eye(pp)
-            g = np.concatenate([[c * s_r], c * xr + wv])
-            step = np.linalg.solve(h, g)
-            ib.append(float(bb - step[0]))
-            iw.append([float(x) for x in wv - step[1:]])
-            st.append(float(np.abs(step).max()) if len(step) else 0.0)
-        return pd.DataFrame({"intercept": ib, "weights": iw, "step": st})
-
-    for _ in range(max_steps):
-        z = C("intercept") + dot(C("weights"), C("features"))
-        cur = base.join(coefs, keys).withColumn("_p", _sigmoid(z))
-        cur = cur.withColumn("_s", F.greatest(C("_p") * (1.0 - C("_p")), F.lit(1e-300)))
-        cur = cur.withColumn("_r", (C("_p") - C("y")) / C("_s"))
-        stats = gram(cur, keys, x="features", y="_r", weight="_s")
-        upd = stats.join(coefs, keys).select(*keys, newton("p", "v", "intercept", "weights").alias("_m"))
-        upd = upd.select(*keys, C("_m.intercept").alias("intercept"), C("_m.weights").alias("weights"),
-                         C("_m.step").alias("step")).checkpoint(eager=True)
-        coefs = upd.select(*keys, "intercept", "weights")
-        if upd.where(C("step") > tol).limit(1).count() == 0:
-            break
-    return coefs
+    ship_package(rows.sparkSession)
+    schema = T.StructType([rows.schema[k] for k in keys] + COEF_SCHEMA.fields)
+
+    def fit(key, part):
+        intercept, weights = solve(np.stack(part["features"].to_numpy()).astype(float), part["label"].to_numpy(float), c)
+        return pd.DataFrame([[*key, intercept, weights]], columns=schema.names)
+
+    return rows.select(*keys, "features", "label").groupBy(*keys).applyInPandas(fit, schema)
 
 
 def predict_proba(rows: DataFrame, coefs: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     joined = rows.join(coefs, list(keys))
-    p = _sigmoid(C("intercept") + dot(C("weights"), C("features")))
+    p = 1.0 / (1.0 + F.exp(-(C("intercept") + dot(C("weights"), C("features")))))
     return joined.withColumn("probability", p).withColumn(
         "prediction", (C("probability") > 0.5).cast("int")).drop("intercept", "weights")

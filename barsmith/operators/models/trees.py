@@ -83,8 +83,8 @@ def forest(x: np.ndarray, y: np.ndarray, train: np.ndarray, n_trees: int, max_de
     for _ in range(n_trees):
         sample = own if n_trees == 1 else rng.choice(own, len(own))
         value, gain = grow(bins, y, np.bincount(sample, minlength=len(y)).astype(float), max_depth, drawn, rng)
-        prediction, gains = prediction + value / n_trees, gains + gain
-    return prediction, gains
+        prediction, gains = prediction + value, gains + gain
+    return prediction / n_trees, gains
 
 
 def predict_trees(rows: DataFrame, keys: Sequence[str] = ("symbol",), root_subset: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
-from barsmith.operators.models import bayes, huber, kernel, linear, logistic, neighbours, trees
+from barsmith.operators.models import bayes, boosting, linear, logistic, named, neighbours, trees
 from barsmith.plans import forecasting, runs, sequence
 from barsmith.session import work_path
 from barsmith.streaming import landed_stream
@@ -180,10 +180,11 @@ def _frame_and_kept(spark: SparkSession, data_dir: str):
     return frame, samples.reuse(samples.kept_features(frame))
 
 
-def _design(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_rows(spark: SparkSession, data_dir: str, horizon: int = 0) -> DataFrame:
+    """Each symbol's selected predictors with the close ``horizon`` bars ahead as label."""
     frame, kept = _frame_and_kept(spark, data_dir)
     selected = samples.reuse(samples.selected_features(frame, kept))
-    return samples.reuse(samples.design_matrix(frame, selected))
+    return samples.reuse(samples.design_matrix(frame, selected, horizon))
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +230,7 @@ def feature_lookback_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = _design(spark, data_dir)
+    dm = design_rows(spark, data_dir)
     return dm.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"), F.min("label").alias("label_min"),
@@ -238,11 +239,11 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.standard_scaled(_design(spark, data_dir))
+    return scaling.standard_scaled(design_rows(spark, data_dir))
 
 
 def robust_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.robust_scaled(_design(spark, data_dir))
+    return scaling.robust_scaled(design_rows(spark, data_dir))
 
 
 def minmax_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,12 +340,12 @@ def oscillator_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Per-symbol models ---------------------------------------------------------------------
 
-def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples.reuse(scaling.standard_scaled(_design(spark, data_dir)))
+def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.reuse(scaling.standard_scaled(design_rows(spark, data_dir)))
 
 
-def _classification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled = _scaled(spark, data_dir)
+def direction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    scaled = scaled_rows(spark, data_dir)
     labels = samples.direction_labels(load_bars(spark, data_dir)).select("symbol", "ts", F.col("label").alias("_y"))
     rows = scaled.join(labels, ["symbol", "ts"]).drop("label").withColumnRenamed("_y", "label")
     return samples.reuse(rows)
@@ -352,7 +353,7 @@ def _classification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linear_job(spark: SparkSession, data_dir: str, method: str, alpha: float = 1.0,
                 l1_ratio: float = 0.5) -> DataFrame:
-    rows = _scaled(spark, data_dir)
+    rows = scaled_rows(spark, data_dir)
     coefs = linear.fit_linear(rows.where(F.col("split") == "train"), method=method, alpha=alpha, l1_ratio=l1_ratio)
     return linear.predict(rows, coefs).select("symbol", "ts", "split", "label", "prediction")
 
@@ -374,14 +375,14 @@ def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _classification_rows(spark, data_dir)
+    rows = direction_rows(spark, data_dir)
     coefs = logistic.fit_logistic(rows.where(F.col("split") == "train"))
     out = logistic.predict_proba(rows, coefs)
     return out.select("symbol", "ts", "split", "label", "probability", "prediction")
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _classification_rows(spark, data_dir)
+    rows = direction_rows(spark, data_dir)
     model = bayes.fit_gaussian_nb(rows.where(F.col("split") == "train"))
     out = bayes.predict_gaussian_nb(rows, model)
     return out.select("symbol", "ts", "split", "label", "probability", "prediction")
@@ -482,34 +483,46 @@ def sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.sequence_run(*_requests(spark, data_dir))
 
 
-# Kernel models -------------------------------------------------------------------------------
+# Kernel machines and boosting ------------------------------------------------------------------
+
+def _regress(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
+    rows = named.with_models(scaled_rows(spark, data_dir), "Regression", [model], **settings)
+    return named.predict_named(rows).select("symbol", "ts", "split", "label", "prediction")
+
+
+def _classify(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
+    rows = named.with_models(direction_rows(spark, data_dir), "Classification", [model], **settings)
+    return named.predict_named(rows).select(
+        "symbol", "ts", "split", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+
 
 def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RBF support-vector regression approximated on random Fourier features: labels
-    standardised on train rows, a Huber loss with a 0.1 threshold (close to the
-    epsilon-insensitive loss) and an L2 penalty of 1 / C."""
-    rows = _scaled(spark, data_dir)
-    z = samples.reuse(kernel.with_fourier_features(rows))
-    stats = z.where(F.col("split") == "train").groupBy("symbol").agg(
-        F.avg("label").alias("_m"), F.stddev_pop("label").alias("_s"))
-    z = z.join(stats, "symbol").withColumn("_s", F.when(F.col("_s") > 0, F.col("_s")).otherwise(F.lit(1.0)))
-    train = z.where(F.col("split") == "train").select(
-        "symbol", "features", ((F.col("label") - F.col("_m")) / F.col("_s")).alias("label"))
-    # Beyond its threshold d the Huber loss grows d times as fast as the absolute error, so C = 1 is a penalty of d.
-    coefs = huber.fit_huber(train, delta=0.1, ridge=0.0, penalty=0.1, steps=8)
-    pred = linear.predict(z, coefs)
-    return pred.select("symbol", "ts", "split", "label",
-                       (F.col("prediction") * F.col("_s") + F.col("_m")).alias("prediction"))
+    """Close predicted by support-vector regression with a Gaussian kernel per symbol."""
+    return _regress(spark, data_dir, "SVR")
 
 
 def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RBF support-vector classifier approximated on random Fourier features with an
-    L2-penalised logistic loss (C = 1)."""
-    rows = _classification_rows(spark, data_dir)
-    z = samples.reuse(kernel.with_fourier_features(rows))
-    coefs = logistic.fit_logistic(z.where(F.col("split") == "train"))
-    out = logistic.predict_proba(z, coefs)
-    return out.select("symbol", "ts", "split", "label", "prediction")
+    """Next-bar direction predicted by a support-vector classifier with a Gaussian kernel per symbol."""
+    return _classify(spark, data_dir, "SVM")
+
+
+def boosted_regression(spark: SparkSession, data_dir: str, n_estimators: int = 100,
+                       learning_rate: float = 0.1) -> DataFrame:
+    """Close predicted by gradient-boosted trees per symbol."""
+    return _regress(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
+
+
+def boosted_classifier(spark: SparkSession, data_dir: str, n_estimators: int = 100,
+                       learning_rate: float = 0.1) -> DataFrame:
+    """Next-bar direction predicted by gradient-boosted trees per symbol."""
+    return _classify(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
+
+
+def training_curve(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Train and validation error of each boosting round, and the round at which to stop."""
+    design = design_rows(spark, data_dir)
+    parts = splits.validation_split(design).withColumn("split", F.when(F.col("part") == "fit", "train").otherwise(F.col("part")))
+    return boosting.training_curve(design.drop("split").join(parts.drop("part"), ["symbol", "ts"]), rounds=rounds)
 
 
 # Trees, forests and neighbours ---------------------------------------------------------------
@@ -526,40 +539,40 @@ def _as_classes(predicted: DataFrame) -> DataFrame:
 
 def tree_regression(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
     """Close predicted by one regression tree per symbol."""
-    return trees.predict_trees(_settings(_scaled(spark, data_dir), n_trees=1, max_depth=max_depth))
+    return trees.predict_trees(_settings(scaled_rows(spark, data_dir), n_trees=1, max_depth=max_depth))
 
 
 def forest_regression(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Close predicted by the mean of many bootstrapped trees per symbol."""
-    return trees.predict_trees(_settings(_scaled(spark, data_dir), n_trees=n_trees, max_depth=max_depth))
+    return trees.predict_trees(_settings(scaled_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth))
 
 
 def tree_classifier(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
     """Next-bar direction predicted by one tree per symbol."""
-    rows = _settings(_classification_rows(spark, data_dir), n_trees=1, max_depth=max_depth)
+    rows = _settings(direction_rows(spark, data_dir), n_trees=1, max_depth=max_depth)
     return _as_classes(trees.predict_trees(rows))
 
 
 def forest_classifier(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Next-bar direction by the mean class share of many trees, each split drawing some predictors."""
-    rows = _settings(_classification_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth)
+    rows = _settings(direction_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth)
     return _as_classes(trees.predict_trees(rows, root_subset=True))
 
 
 def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Close predicted as the mean of the nearest train rows of the symbol."""
-    return neighbours.predict_neighbours(_settings(_scaled(spark, data_dir), k=k))
+    return neighbours.predict_neighbours(_settings(scaled_rows(spark, data_dir), k=k))
 
 
 def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Next-bar direction by majority of the nearest train rows of the symbol."""
-    return _as_classes(neighbours.predict_neighbours(_settings(_classification_rows(spark, data_dir), k=k)))
+    return _as_classes(neighbours.predict_neighbours(_settings(direction_rows(spark, data_dir), k=k)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 predictors that each symbol's regression forest relies on most."""
     # Splits depend on the order of values alone, so unscaled rows give the same forest.
-    shares = trees.importances(_settings(_design(spark, data_dir), n_trees=100, max_depth=10))
+    shares = trees.importances(_settings(design_rows(spark, data_dir), n_trees=100, max_depth=10))
     return trees.top_importances(shares).select(
         "symbol", "feature", "rank", "importance", (F.col("rank") == 1).alias("is_best"))
 
