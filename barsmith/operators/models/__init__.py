@@ -1,8 +1,5 @@
-"""Per-symbol models fitted with Spark aggregates.
+"""Models of one series each, fitted with all of a series' rows in one task.
 
-A model is fitted for every key (symbol, or symbol and horizon) in one job: rows stay
-partitioned, each Arrow batch contributes sufficient statistics (sums and cross
-products), those are summed per key with partial aggregation, and only the small
-per-key system (at most a few thousand numbers) is solved in Python. Fitted models
-are tables keyed like the rows, so scoring is a join and a dot product in the JVM.
+A series has at most one row per trading day, so its rows fit in a task whatever the input, and the
+number of series alone grows with the data. The models themselves are functions of numpy arrays.
 """

@@ -1,70 +1,14 @@
-"""Gaussian naive Bayes per key: class priors and per-class means and variances of each
-predictor from grouped aggregates; scoring is an array expression in the JVM."""
+"""Gaussian naive Bayes for the rows of one key."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-C = F.col
 VAR_SMOOTHING = 1e-9
 
 
-def fit_gaussian_nb(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Per key and class: log prior, means and smoothed variances (arrays by predictor).
-
-    Variances get ``1e-9`` times the largest predictor variance over all training rows
-    of the key added, as in the usual variance smoothing.
-    """
-    keys = list(keys)
-    long = rows.select(*keys, C("label").cast("int").alias("label"),
-                       F.posexplode("features").alias("pos", "x"))
-    per_class = long.groupBy(*keys, "label", "pos").agg(F.avg("x").alias("mean"), F.var_pop("x").alias("var"))
-    overall = long.groupBy(*keys, "pos").agg(F.var_pop("x").alias("_v")).groupBy(*keys).agg(
-        (F.lit(VAR_SMOOTHING) * F.max("_v")).alias("_eps"))
-    counts = rows.groupBy(*keys, C("label").cast("int").alias("label")).agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_tot"))
-    packed = F.array_sort(F.collect_list(F.struct("pos", "mean", "var")))
-    arrays = per_class.groupBy(*keys, "label").agg(packed.alias("_s"))
-    model = (arrays.join(overall, keys).join(counts, keys + ["label"]).join(totals, keys)
-             .select(*keys, "label", F.log(C("_n") / C("_tot")).alias("log_prior"),
-                     F.transform("_s", lambda s: s["mean"]).alias("means"),
-                     F.transform("_s", lambda s: s["var"] + C("_eps")).alias("vars")))
-    return model
-
-
-def _log_likelihood(features, means, vars_):
-    pairs = F.zip_with(means, vars_, lambda m, v: F.struct(m.alias("m"), v.alias("v")))
-    terms = F.zip_with(pairs, features,
-                       lambda mv, x: -0.5 * F.log(2.0 * math.pi * mv["v"])
-                       - (x - mv["m"]) * (x - mv["m"]) / (2.0 * mv["v"]))
-    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
-
-
-def predict_gaussian_nb(rows: DataFrame, model: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Class scores, probability of class 1 and the predicted class (ties to 0)."""
-    keys = list(keys)
-    m0 = model.where(C("label") == 0).select(*keys, C("log_prior").alias("_lp0"), C("means").alias("_m0"),
-                                            C("vars").alias("_v0"))
-    m1 = model.where(C("label") == 1).select(*keys, C("log_prior").alias("_lp1"), C("means").alias("_m1"),
-                                            C("vars").alias("_v1"))
-    df = rows.join(m0, keys, "left").join(m1, keys, "left")
-    s0 = C("_lp0") + _log_likelihood(C("features"), C("_m0"), C("_v0"))
-    s1 = C("_lp1") + _log_likelihood(C("features"), C("_m1"), C("_v1"))
-    df = df.withColumns({"_s0": s0, "_s1": s1})
-    top = F.greatest("_s0", "_s1")
-    prob = F.when(C("_s1").isNull(), F.lit(0.0)).when(C("_s0").isNull(), F.lit(1.0)).otherwise(
-        F.exp(C("_s1") - top) / (F.exp(C("_s0") - top) + F.exp(C("_s1") - top)))
-    pred = F.when(C("_s1").isNull(), F.lit(0)).when(C("_s0").isNull(), F.lit(1)).otherwise(
-        (C("_s1") > C("_s0")).cast("int"))
-    out = df.withColumns({"probability": prob, "prediction": pred})
-    return out.drop("_lp0", "_m0", "_v0", "_lp1", "_m1", "_v1", "_s0", "_s1")
-
-
 def decide(x: np.ndarray, y: np.ndarray, train: np.ndarray) -> np.ndarray:
     """Log-odds of class 1 for every row of one key; its one class if the train rows have no other."""
     known, one = x[train], y[train] > 0.5

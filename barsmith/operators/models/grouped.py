@@ -16,12 +16,19 @@ from pyspark.sql import types as T
 from barsmith.session import ship_package
 
 
+def standardised(x: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Predictors less their mean over the train rows, in units of their deviation there; 0 counts as 1."""
+    spread = x[train].std(0)
+    return (x - x[train].mean(0)) / np.where(spread > 0, spread, 1.0)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], result: str, columns: Sequence[str],
-            model: Callable[..., pd.DataFrame]) -> DataFrame:
+            model: Callable[..., pd.DataFrame], standardise: bool = False) -> DataFrame:
     """``model(x, y, train, part)`` of each key's rows, with the key's columns in front.
 
     ``x`` holds the predictors of the rows in time order, ``y`` their labels and ``train`` marks
-    those to learn from; ``part`` has the ``columns`` beside. Keys without train rows give no rows.
+    those to learn from; ``part`` has the ``columns`` beside. With ``standardise``, ``x`` is in units
+    of the train rows' deviations. Keys without train rows give no rows.
     """
     keys = list(keys)
     ship_package(rows.sparkSession)
@@ -32,7 +39,8 @@ def per_key(rows: DataFrame, keys: Sequence[str], result: str, columns: Sequence
         train = (part["split"] == "train").to_numpy()
         if not train.any():
             return pd.DataFrame({f.name: [] for f in schema})
-        out = model(np.stack(part["features"].to_numpy()).astype("float64"), part["label"].to_numpy("float64"), train, part)
+        x = np.stack(part["features"].to_numpy()).astype("float64")
+        out = model(standardised(x, train) if standardise else x, part["label"].to_numpy("float64"), train, part)
         for i, (name, value) in enumerate(zip(keys, key)):
             out.insert(i, name, value)
         return out

@@ -1,81 +1,23 @@
-"""Least squares with an intercept per key: ordinary (minimum-norm), ridge, lasso and
-elastic net, from the per-key Gram matrix of the training rows."""
+"""Least squares with an intercept: ordinary (minimum-norm), ridge, lasso and elastic net.
 
-from __future__ import annotations
+All are solved from sums over the rows (``row_sums``), which can be added up and kept for later fits.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from barsmith.session import ship_package
-
-C = F.col
-COEF_SCHEMA = T.StructType([T.StructField("intercept", T.DoubleType()),
-                            T.StructField("weights", T.ArrayType(T.DoubleType()))])
-
 
-def _stat_vector(x: np.ndarray, y: np.ndarray, wt: np.ndarray | None = None) -> np.ndarray:
-    """[n, sum y, sum y², sum x (p), X'y (p), X'X (p*p)], optionally row-weighted."""
-    w = np.ones(len(y)) if wt is None else wt
-    xw = x * w[:, None]
-    return np.concatenate([[w.sum(), (w * y).sum(), (w * y * y).sum()], xw.sum(axis=0), xw.T @ y,
-                           (xw.T @ x).ravel()])
 
+def row_sums(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """[n, sum y, sum x (p), X'y (p), X'X (p*p)]; sums of two sets of rows are the sums of both together."""
+    return np.concatenate([[len(y), y.sum()], x.sum(0), x.T @ y, (x.T @ x).ravel()])
 
-def gram(rows: DataFrame, keys: Sequence[str], x: str = "features", y: str = "label",
-         weight: str | None = None) -> DataFrame:
-    """Per key: ``p`` and the summed statistics vector ``v`` of ``_stat_vector``.
 
-    Each Arrow batch emits its partial vector per key; the vectors are summed element
-    by element with a partial aggregation on (keys, p, position).
-    """
-    keys = list(keys)
-    ship_package(rows.sparkSession)
-    cols = keys + [x, y] + ([weight] if weight else [])
-
-    def partials(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.assign(_p=pdf[x].map(len))
-            for kv, g in pdf.groupby(keys + ["_p"], sort=False):
-                xs = np.stack(g[x].to_numpy()).astype("float64") if kv[-1] else np.zeros((len(g), 0))
-                ys = g[y].to_numpy(dtype="float64")
-                wt = g[weight].to_numpy(dtype="float64") if weight else None
-                v = _stat_vector(xs, ys, wt)
-                out = {k: [val] * len(v) for k, val in zip(keys, kv[:-1])}
-                out.update({"p": int(kv[-1]), "pos": np.arange(len(v)), "value": v})
-                yield pd.DataFrame(out)
-
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("p", T.IntegerType()), T.StructField("pos", T.IntegerType()),
-                                        T.StructField("value", T.DoubleType())])
-    parts = rows.select(*cols).mapInPandas(partials, schema)
-    sums = parts.groupBy(*keys, "p", "pos").agg(F.sum("value").alias("value"))
-    packed = F.array_sort(F.collect_list(F.struct("pos", "value")))
-    return sums.groupBy(*keys, "p").agg(packed.alias("_v")).select(
-        *keys, "p", F.transform("_v", lambda s: s["value"]).alias("v"))
-
-
-def _unpack(p: int, v: np.ndarray):
-    n, sy, syy = v[0], v[1], v[2]
-    sx = v[3:3 + p]
-    xty = v[3 + p:3 + 2 * p]
-    xtx = v[3 + 2 * p:].reshape(p, p)
-    return n, sy, syy, sx, xty, xtx
-
-
-def centered(p: int, v: np.ndarray):
-    """Centered Gram matrix, cross products and means from a statistics vector."""
-    n, sy, syy, sx, xty, xtx = _unpack(p, v)
-    mx, my = sx / n, sy / n
-    g = xtx - n * np.outer(mx, mx)
-    c = xty - n * mx * my
-    return n, mx, my, (g + g.T) / 2.0, c
+def centered(sums: np.ndarray, p: int) -> tuple[float, np.ndarray, float, np.ndarray, np.ndarray]:
+    """Row count, means and centered products ``X'X`` and ``X'y`` from ``row_sums``."""
+    n, mx, my = sums[0], sums[2:2 + p] / sums[0], sums[1] / sums[0]
+    g = sums[2 + 2 * p:].reshape(p, p) - n * np.outer(mx, mx)
+    return n, mx, my, (g + g.T) / 2, sums[2 + p:2 + 2 * p] - n * mx * my
 
 
 def solve_min_norm(g: np.ndarray, c: np.ndarray, rel_tol: float = 1e-12) -> np.ndarray:
@@ -88,92 +30,77 @@ def solve_min_norm(g: np.ndarray, c: np.ndarray, rel_tol: float = 1e-12) -> np.n
     return vecs @ (inv * (vecs.T @ c))
 
 
-def solve_elastic_net(g: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_ratio: float,
-                      max_sweeps: int = 20000, tol: float = 1e-10) -> np.ndarray:
-    """Coordinate descent on ``(1/2n)|y - Xw|² + alpha*r*|w|_1 + alpha*(1-r)/2*|w|²``
-    (centered data), using only the Gram matrix ``g`` and ``c = X'y``."""
-    p = len(c)
-    w = np.zeros(p)
-    if p == 0:
-        return w
-    l1 = alpha * l1_ratio * n
-    l2 = alpha * (1.0 - l1_ratio) * n
-    diag = np.diag(g).copy()
-    gw = g @ w
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in range(p):
-            if diag[j] + l2 <= 0:
-                continue
-            rho = c[j] - gw[j] + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-            if new != w[j]:
-                gw += g[:, j] * (new - w[j])
-                delta = max(delta, abs(new - w[j]))
-                w[j] = new
-        if delta <= tol * max(1.0, np.abs(w).max()):
+def solve_elastic_net(g: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_ratio: float) -> np.ndarray:
+    """Minimise ``(1/2n)|y - Xw|² + alpha*r*|w|_1 + alpha*(1-r)/2*|w|²`` (centered data), using only
+    the Gram matrix ``g`` and ``c = X'y``.
+
+    An active-set search (Lee, Battle, Raina and Ng, 2007): the set's equations are solved for its
+    signs, going no further than the cost falls; weights that reach 0 leave. Once the set is solved,
+    the weight whose slope exceeds the L1 penalty most joins it. Each step lowers the cost, so no set
+    comes twice.
+    """
+    size = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))  # weights in units of equal columns
+    l1 = alpha * l1_ratio * n / size
+    h = g / np.outer(size, size) + np.diag(alpha * (1.0 - l1_ratio) * n / size ** 2)
+    c = c / size
+    w = np.zeros(len(c))
+
+    def cost(w: np.ndarray) -> float:
+        return 0.5 * w @ h @ w - c @ w + l1 @ np.abs(w)
+
+    now, enough = 0.0, 1e-9 * max(1e-300, np.abs(c).max(initial=0.0))
+    while len(c):
+        slope = h @ w - c
+        sign = np.sign(w)
+        if np.abs(slope + l1 * sign)[w != 0].max(initial=0.0) <= enough:
+            gain = np.where(w == 0, np.abs(slope) - l1, 0.0)
+            if gain.max() <= enough:
+                break
+            sign[gain.argmax()] = -np.sign(slope[gain.argmax()])
+        on = np.flatnonzero(sign)
+        target = np.zeros(len(c))
+        target[on] = solve_min_norm(h[np.ix_(on, on)], c[on] - l1[on] * sign[on])
+        crossing = on[w[on] * target[on] < 0]
+        shares = np.append(w[crossing] / (w[crossing] - target[crossing]), 1.0)
+        tries = [w + share * (target - w) for share in shares]
+        for i, tried in zip(crossing, tries):
+            tried[i] = 0.0
+        costs = [cost(tried) for tried in tries]
+        best = int(np.argmin(costs))
+        if not costs[best] < now - 1e-14 * abs(now):
             break
-    return w
+        w, now = tries[best], costs[best]
+    return w / size
 
 
-def _fit_one(p: int, v, method: str, alpha: float, l1_ratio: float):
-    v = np.asarray(v, dtype="float64")
-    if method == "ridge_origin":
-        _, _, _, _, xty, xtx = _unpack(p, v)
-        w = np.linalg.solve(xtx + alpha * np.eye(p), xty) if p else np.zeros(0)
-        return 0.0, [float(x) for x in w]
-    n, mx, my, g, c = centered(p, v)
+def fit_sums(sums: np.ndarray, p: int, method: str, alpha: float = 1.0, l1_ratio: float = 0.5,
+             standardise: bool = False) -> tuple[float, np.ndarray]:
+    """Intercept and weights of one model from the sums of its rows.
+
+    With ``standardise``, penalties apply to predictors in units of their deviation over these rows,
+    and those that don't vary get no weight.
+    """
+    n, mx, my, g, c = centered(sums, p)
+    spread = np.ones(p)
+    if standardise:
+        spread = np.sqrt(np.maximum(np.diag(g), 0) / n)
+        fixed = spread <= 1e-12 * np.sqrt(np.diag(sums[2 + 2 * p:].reshape(p, p)) / n)
+        spread[fixed] = np.inf
+        g, c = g / np.outer(spread, spread), c / spread
     if method == "ols":
         w = solve_min_norm(g, c)
     elif method == "ridge":
-        w = np.linalg.solve(g + alpha * np.eye(p), c) if p else np.zeros(0)
-    elif method == "lasso":
-        w = solve_elastic_net(g, c, n, alpha, 1.0)
-    elif method == "elastic_net":
-        w = solve_elastic_net(g, c, n, alpha, l1_ratio)
+        w = np.linalg.solve(g + alpha * np.eye(p), c)
+    elif method in ("lasso", "elastic_net"):
+        w = solve_elastic_net(g, c, n, alpha, 1.0 if method == "lasso" else l1_ratio)
     else:
         raise ValueError(f"unknown linear method {method!r}")
-    return float(my - mx @ w), [float(x) for x in w]
+    w = w / spread
+    return float(my - mx @ w), w
 
 
 def fit_rows(x: np.ndarray, y: np.ndarray, method: str, alpha: float = 1.0,
              l1_ratio: float = 0.5) -> tuple[float, np.ndarray]:
-    """Intercept and weights of one model, from its rows; values are shifted first, to keep sums small."""
-    at, height = (x[0], y[0]) if len(y) else (0.0, 0.0)
-    intercept, weights = _fit_one(x.shape[1], _stat_vector(x - at, y - height), method, alpha, l1_ratio)
-    weights = np.array(weights)
-    return intercept + height - float(np.dot(weights, at)), weights
-
-
-def fit_linear(rows: DataFrame, keys: Sequence[str] = ("symbol",), method: str = "ols",
-               alpha: float | Column = 1.0, l1_ratio: float | Column = 0.5) -> DataFrame:
-    """Fit one linear model per key on ``rows`` (features array, label).
-
-    ``alpha`` and ``l1_ratio`` may be columns of ``rows`` (constant per key) so that
-    different keys can use different settings. Returns (keys..., intercept, weights).
-    """
-    keys = list(keys)
-    a = alpha if isinstance(alpha, Column) else F.lit(float(alpha))
-    r = l1_ratio if isinstance(l1_ratio, Column) else F.lit(float(l1_ratio))
-    settings = rows.groupBy(*keys).agg(F.first(a).alias("_alpha"), F.first(r).alias("_l1"))
-    stats = gram(rows, keys).join(settings, keys)
-
-    @F.pandas_udf(COEF_SCHEMA)
-    def solve(p: pd.Series, v: pd.Series, al: pd.Series, l1: pd.Series) -> pd.DataFrame:
-        out = [_fit_one(int(pp), vv, method, float(aa), float(ll)) for pp, vv, aa, ll in zip(p, v, al, l1)]
-        return pd.DataFrame({"intercept": [o[0] for o in out], "weights": [o[1] for o in out]})
-
-    fitted = stats.select(*keys, solve("p", "v", "_alpha", "_l1").alias("_m"))
-    return fitted.select(*keys, C("_m.intercept").alias("intercept"), C("_m.weights").alias("weights"))
-
-
-def dot(weights: Column, features: Column) -> Column:
-    return F.aggregate(F.zip_with(weights, features, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def predict(rows: DataFrame, coefs: DataFrame, keys: Sequence[str] = ("symbol",),
-            features: str = "features") -> DataFrame:
-    """Add ``prediction = intercept + weights . features`` by joining the fitted coefficients."""
-    joined = rows.join(coefs, list(keys))
-    return joined.withColumn("prediction", C("intercept") + dot(C("weights"), C(features))) \
-        .drop("intercept", "weights")
+    """Intercept and weights of one model from its rows; values are shifted first, to keep sums small."""
+    intercept, w = fit_sums(row_sums(x - x[0], y - y[0]), x.shape[1], method, alpha, l1_ratio)
+    return float(intercept + y[0] - x[0] @ w), w

@@ -1,19 +1,8 @@
-"""L2-penalised logistic regression per key, by Newton's method on the rows of one key at a time."""
+"""L2-penalised logistic regression by Newton's method, for the rows of one key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from barsmith.operators.models.linear import COEF_SCHEMA, dot
-from barsmith.session import ship_package
-
-C = F.col
 
 
 def solve(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> tuple[float, np.ndarray]:
@@ -46,23 +35,3 @@ def decide(x: np.ndarray, y: np.ndarray, train: np.ndarray) -> np.ndarray:
     """Log-odds of class 1 for every row."""
     intercept, weights = solve(x[train], y[train])
     return intercept + x @ weights
-
-
-def fit_logistic(rows: DataFrame, keys: Sequence[str] = ("symbol",), c: float = 1.0) -> DataFrame:
-    """One model per key on ``rows`` (features array, label 0 or 1): (keys..., intercept, weights)."""
-    keys = list(keys)
-    ship_package(rows.sparkSession)
-    schema = T.StructType([rows.schema[k] for k in keys] + COEF_SCHEMA.fields)
-
-    def fit(key, part):
-        intercept, weights = solve(np.stack(part["features"].to_numpy()).astype(float), part["label"].to_numpy(float), c)
-        return pd.DataFrame([[*key, intercept, weights]], columns=schema.names)
-
-    return rows.select(*keys, "features", "label").groupBy(*keys).applyInPandas(fit, schema)
-
-
-def predict_proba(rows: DataFrame, coefs: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    joined = rows.join(coefs, list(keys))
-    p = 1.0 / (1.0 + F.exp(-(C("intercept") + dot(C("weights"), C("features")))))
-    return joined.withColumn("probability", p).withColumn(
-        "prediction", (C("probability") > 0.5).cast("int")).drop("intercept", "weights")

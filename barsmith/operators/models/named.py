@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -59,7 +59,7 @@ CLASSIFIERS = {
 }
 
 
-def predict_named(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def predict_named(rows: DataFrame, keys: Sequence[str] = ("symbol",), standardise: bool = False) -> DataFrame:
     """Fit the models that each key names on its train rows and predict all its rows.
 
     ``rows`` has ts, split, features and label, and equal within a key: ``task`` ('Regression' or
@@ -83,10 +83,21 @@ def predict_named(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFra
                                        "prediction": value}))
         return pd.concat(found, ignore_index=True)
 
-    predicted = per_key(rows, keys, PREDICTIONS, ["task", "models", *DEFAULTS], fit)
+    predicted = per_key(rows, keys, PREDICTIONS, ["task", "models", *DEFAULTS], fit, standardise)
     return predicted.withColumn("prediction", F.nanvl("prediction", F.lit(None).cast("double")))
 
 
+def predict_probability(rows: DataFrame, decide: Callable[..., np.ndarray]) -> DataFrame:
+    """Each symbol's rows with the probability of class 1; ``decide`` (x, y, train) gives its log-odds."""
+    def fit(x, y, train, part):
+        odds = decide(x, y, train)
+        return pd.DataFrame({"ts": part["ts"], "split": part["split"], "label": y.astype(int),
+                             "probability": 1 / (1 + np.exp(-np.clip(odds, -700, 700))), "prediction": (odds > 0).astype(int)})
+
+    return per_key(rows, ("symbol",), "ts date, split string, label int, probability double, prediction int", [], fit,
+                   standardise=True)
+
+
 def with_models(rows: DataFrame, task: str, models: Sequence[str], **settings: float) -> DataFrame:
     """``rows`` with the columns that :func:`predict_named` reads, the same for all keys."""
     return rows.withColumns({

@@ -1,14 +1,8 @@
-"""Nearest-neighbour prediction per key."""
+"""Nearest-neighbour prediction for the rows of one key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-
-from barsmith.operators.models.grouped import per_key
 
 #: Rows compared with all train rows of their key at a time.
 BLOCK = 256
@@ -28,16 +22,3 @@ def nearest_mean(x: np.ndarray, known: np.ndarray, labels: np.ndarray, k: int) -
         chosen = nearer | tied & (tied.cumsum(1) <= k - nearer.sum(1, keepdims=True))
         out[lo:lo + BLOCK] = chosen @ labels / k
     return out
-
-
-def predict_neighbours(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Predict each row as the mean label of its ``k`` nearest train rows of the same key.
-
-    ``rows`` has ts, split, features, label and ``k``, which is equal within a key. A train row is
-    its own neighbour. No pair of rows leaves a task.
-    """
-    def model(x, y, train, part):
-        found = nearest_mean(x, x[train], y[train], int(part["k"][0]))
-        return pd.DataFrame({"ts": part["ts"], "split": part["split"], "label": y, "prediction": found})
-
-    return per_key(rows, keys, "ts date, split string, label double, prediction double", ["k"], model)

@@ -87,23 +87,11 @@ def forest(x: np.ndarray, y: np.ndarray, train: np.ndarray, n_trees: int, max_de
     return prediction / n_trees, gains
 
 
-def predict_trees(rows: DataFrame, keys: Sequence[str] = ("symbol",), root_subset: bool = False) -> DataFrame:
-    """Fit each key's trees on its train rows and predict all its rows.
-
-    ``rows`` has ts, split, features, label, and the settings ``n_trees`` and ``max_depth``, equal
-    within a key. ``root_subset`` lets each split draw a square-root-sized part of the predictors.
-    """
-    def model(x, y, train, part):
-        found, _ = forest(x, y, train, int(part["n_trees"][0]), int(part["max_depth"][0]), root_subset)
-        return pd.DataFrame({"ts": part["ts"], "split": part["split"], "label": y, "prediction": found})
-
-    return per_key(rows, keys, "ts date, split string, label double, prediction double", ["n_trees", "max_depth"], model)
-
-
 def importances(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Each predictor's share of the squared error that all splits of a key's trees remove.
 
-    ``rows`` as for :func:`predict_trees`, with ``feature_names``. Shares sum to 1 per key; where no
+    ``rows`` has ts, split, features, label, feature_names, and the settings ``n_trees`` and
+    ``max_depth``, equal within a key. Shares sum to 1 per key; where no
     split helps, as with constant labels, all predictors have the same.
     """
     def model(x, y, train, part):

@@ -1,5 +1,4 @@
-"""Training samples per symbol: the modelling frame, labels, horizon targets,
-design matrices and lookback windows.
+"""Training samples per symbol: the modelling frame, labels, horizon targets and lookback windows.
 
 Rows keep their ``(symbol, ts)`` key; arrays hold a row's predictors, so rows of
 different symbols may carry different feature sets.
@@ -9,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import windows as W
 from barsmith.functions.scalars import div
 from barsmith.operators import indicators as ind
-from barsmith.operators import profile, selection, splits
+from barsmith.operators import profile, selection
 from barsmith.session import ensure_checkpoint_dir
 
 C = F.col
@@ -65,32 +64,6 @@ def selected_features(frame: DataFrame, kept: DataFrame, k: int = 20, lags: Sequ
     return first.select("symbol", "feature", C("position").alias("rank"), "ordinal")
 
 
-def predictor_arrays(selected: DataFrame, target: str = TARGET) -> DataFrame:
-    """One row per symbol: predictor names (target excluded) in rank order."""
-    preds = selected.where(C("feature") != target)
-    packed = F.array_sort(F.collect_list(F.struct("rank", "feature")))
-    return preds.groupBy("symbol").agg(packed.alias("_p")).select(
-        "symbol", F.transform("_p", lambda s: s["feature"]).alias("feature_names"))
-
-
-def design_matrix(frame: DataFrame, selected: DataFrame, horizon: int = 0, test_size: float | Column = 0.2,
-                  columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Predictors as an array, the close ``horizon`` bars ahead as label, split by time.
-
-    Rows with a missing predictor or label are dropped before the split is assigned.
-    """
-    cols = list(columns or frame_columns((1, 2, 3)))
-    idx = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    label = C(TARGET) if horizon == 0 else W.lead(C(TARGET), horizon)
-    rows = frame.withColumn("label", label).withColumn("_v", F.array(*[C(c).cast("double") for c in cols]))
-    names = predictor_arrays(selected).withColumn("_idx", F.transform("feature_names", lambda f: idx[f]))
-    joined = rows.select("symbol", "ts", TARGET, "label", "_v", *keep).join(names, "symbol")
-    joined = joined.withColumn("features", F.transform("_idx", lambda i: C("_v")[i])).drop("_idx", "_v")
-    ok = C("label").isNotNull() & F.forall("features", lambda x: x.isNotNull())
-    kept = splits.with_split(joined.where(ok), test_size)
-    return kept.select("symbol", "ts", "split", "feature_names", "features", TARGET, "label", *keep)
-
-
 def direction_labels(bars: DataFrame, n: int = 1) -> DataFrame:
     """1 when the close ``n`` bars ahead is strictly higher, else 0; the last n bars dropped."""
     fut = W.lead(C("close"), n)

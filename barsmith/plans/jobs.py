@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from barsmith.operators import evaluate, extended, profile, ratings, samples, scaling, selection, splits
+from barsmith.operators import design, evaluate, extended, profile, ratings, samples, scaling, selection, splits
 from barsmith.operators import indicators as ind
 from barsmith.functions import windows as W
-from barsmith.operators.models import bayes, boosting, linear, logistic, named, neighbours, trees
-from barsmith.plans import forecasting, runs, sequence
+from barsmith.operators.models import bayes, boosting, logistic, named, trees
+from barsmith.plans import forecasting, runs, sequence, serving, studies
 from barsmith.session import work_path
 from barsmith.streaming import landed_stream
-from barsmith.sources import landed, merge, payloads, requests
+from barsmith.sources import gaps, landed, merge, payloads, requests, versions
 from barsmith.sources.tables import read_table
 
 
@@ -180,11 +180,14 @@ def _frame_and_kept(spark: SparkSession, data_dir: str):
     return frame, samples.reuse(samples.kept_features(frame))
 
 
+def _design(spark: SparkSession, data_dir: str, horizon: int = 0) -> DataFrame:
+    frame = samples.model_frame(load_bars(spark, data_dir), design.ALL_LAGS)
+    return design.labelled(design.series_samples(design.with_settings(frame, first=horizon)))
+
+
 def design_rows(spark: SparkSession, data_dir: str, horizon: int = 0) -> DataFrame:
     """Each symbol's selected predictors with the close ``horizon`` bars ahead as label."""
-    frame, kept = _frame_and_kept(spark, data_dir)
-    selected = samples.reuse(samples.selected_features(frame, kept))
-    return samples.reuse(samples.design_matrix(frame, selected, horizon))
+    return samples.reuse(_design(spark, data_dir, horizon))
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +210,8 @@ def first_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame, kept = _frame_and_kept(spark, data_dir)
-    return samples.design_matrix(frame, samples.selected_features(frame, kept))
+    """Each symbol's training table: selected predictors and the close, split by time."""
+    return _design(spark, data_dir).select("symbol", "ts", "split", "feature_names", "features", "close", "label")
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,252 +343,282 @@ def oscillator_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Per-symbol models ---------------------------------------------------------------------
 
-def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples.reuse(scaling.standard_scaled(design_rows(spark, data_dir)))
+def direction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Design rows labelled with the direction of the next close; each symbol's last bar has none."""
+    labels = samples.direction_labels(load_bars(spark, data_dir)).select("symbol", "ts", "label")
+    return _design(spark, data_dir).drop("label").join(labels, ["symbol", "ts"])
 
 
-def direction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled = scaled_rows(spark, data_dir)
-    labels = samples.direction_labels(load_bars(spark, data_dir)).select("symbol", "ts", F.col("label").alias("_y"))
-    rows = scaled.join(labels, ["symbol", "ts"]).drop("label").withColumnRenamed("_y", "label")
-    return samples.reuse(rows)
+def _regress(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
+    rows = named.with_models(_design(spark, data_dir), "Regression", [model], **settings)
+    return named.predict_named(rows, standardise=True).select("symbol", "ts", "split", "label", "prediction")
 
 
-def _linear_job(spark: SparkSession, data_dir: str, method: str, alpha: float = 1.0,
-                l1_ratio: float = 0.5) -> DataFrame:
-    rows = scaled_rows(spark, data_dir)
-    coefs = linear.fit_linear(rows.where(F.col("split") == "train"), method=method, alpha=alpha, l1_ratio=l1_ratio)
-    return linear.predict(rows, coefs).select("symbol", "ts", "split", "label", "prediction")
+def _classify(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
+    rows = named.with_models(direction_rows(spark, data_dir), "Classification", [model], **settings)
+    return named.predict_named(rows, standardise=True).select(
+        "symbol", "ts", "split", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _linear_job(spark, data_dir, "ols")
+    """Close predicted by least squares per symbol."""
+    return _regress(spark, data_dir, "Linear Regression")
 
 
-def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _linear_job(spark, data_dir, "ridge")
+def ridge_regression(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Close predicted by least squares with an L2 penalty per symbol."""
+    return _regress(spark, data_dir, "Ridge Regression", alpha=alpha)
 
 
-def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _linear_job(spark, data_dir, "lasso")
+def lasso_regression(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Close predicted by least squares with an L1 penalty per symbol."""
+    return _regress(spark, data_dir, "Lasso Regression", alpha=alpha)
 
 
-def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _linear_job(spark, data_dir, "elastic_net")
+def elastic_net(spark: SparkSession, data_dir: str, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
+    """Close predicted by least squares with both penalties per symbol."""
+    return _regress(spark, data_dir, "ElasticNet", alpha=alpha, l1_ratio=l1_ratio)
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = direction_rows(spark, data_dir)
-    coefs = logistic.fit_logistic(rows.where(F.col("split") == "train"))
-    out = logistic.predict_proba(rows, coefs)
-    return out.select("symbol", "ts", "split", "label", "probability", "prediction")
+    """Probability that the next close is higher, by logistic regression per symbol."""
+    return named.predict_probability(direction_rows(spark, data_dir), logistic.decide)
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = direction_rows(spark, data_dir)
-    model = bayes.fit_gaussian_nb(rows.where(F.col("split") == "train"))
-    out = bayes.predict_gaussian_nb(rows, model)
-    return out.select("symbol", "ts", "split", "label", "probability", "prediction")
+    """Probability that the next close is higher, by Gaussian naive Bayes per symbol."""
+    return named.predict_probability(direction_rows(spark, data_dir), bayes.decide)
 
 
-# Multi-horizon forecasting ----------------------------------------------------------------
+def tree_regression(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """Close predicted by one regression tree per symbol."""
+    return _regress(spark, data_dir, "Decision Tree", max_depth=max_depth)
 
-def _multi_horizon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, forecasting.MultiHorizon]:
-    bars = samples.reuse(load_bars(spark, data_dir))
-    return bars, forecasting.MultiHorizon(bars, forecasting.default_spec(bars))
 
+def forest_regression(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Close predicted by the mean of many bootstrapped trees per symbol."""
+    return _regress(spark, data_dir, "Random Forest", n_estimators=n_trees, max_depth=max_depth)
 
-def multi_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, mh = _multi_horizon(spark, data_dir)
-    return mh.predictions().withColumnRenamed("series", "symbol").select(
-        "symbol", "ts", "horizon", "split", "label", "prediction")
 
+def tree_classifier(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """Next-bar direction predicted by one tree per symbol."""
+    return _classify(spark, data_dir, "Decision Tree", max_depth=max_depth)
 
-def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, mh = _multi_horizon(spark, data_dir)
-    c = mh.coefficients().where(F.col("horizon") == 1)
-    rank = F.row_number().over(W.Window.partitionBy("series").orderBy(F.abs("coefficient").desc(), "position"))
-    return c.select(F.col("series").alias("symbol"), "feature", rank.cast("int").alias("rank"), "coefficient",
-                    F.abs("coefficient").alias("abs_coefficient"))
 
+def forest_classifier(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Next-bar direction by the mean class share of many trees, each split drawing some predictors."""
+    return _classify(spark, data_dir, "Random Forest", n_estimators=n_trees, max_depth=max_depth)
 
-def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars, mh = _multi_horizon(spark, data_dir)
-    return mh.forecast(bars).withColumnRenamed("series", "symbol")
 
+def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Close predicted as the mean of the nearest train rows of the symbol."""
+    return _regress(spark, data_dir, "KNN", n_neighbors=k)
 
-# Request batches -----------------------------------------------------------------------------
 
-def _requests(spark: SparkSession, data_dir: str):
-    bars = samples.reuse(load_bars(spark, data_dir))
-    return bars, read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "symbols")
+def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Next-bar direction by majority of the nearest train rows of the symbol."""
+    return _classify(spark, data_dir, "KNN", n_neighbors=k)
 
 
-def multi_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.multi_horizon_run(*_requests(spark, data_dir))
+def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close predicted by support-vector regression with a Gaussian kernel per symbol."""
+    return _regress(spark, data_dir, "SVR")
 
 
-def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.analysis_run(*_requests(spark, data_dir))
+def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-bar direction predicted by a support-vector classifier with a Gaussian kernel per symbol."""
+    return _classify(spark, data_dir, "SVM")
 
 
-def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars, rq, sy = _requests(spark, data_dir)
-    return runs.analysis_report(rq, runs.analysis_run(bars, rq, sy))
+def boosted_regression(spark: SparkSession, data_dir: str, n_estimators: int = 100,
+                       learning_rate: float = 0.1) -> DataFrame:
+    """Close predicted by gradient-boosted trees per symbol."""
+    return _regress(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
 
 
-# Streaming ---------------------------------------------------------------------------------
+def boosted_classifier(spark: SparkSession, data_dir: str, n_estimators: int = 100,
+                       learning_rate: float = 0.1) -> DataFrame:
+    """Next-bar direction predicted by gradient-boosted trees per symbol."""
+    return _classify(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
 
+def training_curve(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Train and validation error of each boosting round, and the round at which to stop."""
+    rows = design_rows(spark, data_dir)
+    parts = splits.validation_split(rows).withColumn("split", F.when(F.col("part") == "fit", "train").otherwise(F.col("part")))
+    return boosting.training_curve(rows.drop("split").join(parts.drop("part"), ["symbol", "ts"]), rounds=rounds)
 
-def stream_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_dir(spark, "landed_bars")
-    q = landed_stream.start_bar_stream(spark, data_dir, out)
-    q.awaitTermination()
-    return landed_stream.bar_table(spark, out)
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 predictors that each symbol's regression forest relies on most."""
+    # Splits depend on the order of values alone, so unscaled rows give the same forest.
+    shares = trees.importances(_design(spark, data_dir).withColumns({"n_trees": F.lit(100), "max_depth": F.lit(10)}))
+    return trees.top_importances(shares).select(
+        "symbol", "feature", "rank", "importance", (F.col("rank") == 1).alias("is_best"))
 
-def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_dir(spark, "latest_close")
-    q = landed_stream.start_latest_close_stream(spark, data_dir, out)
-    q.awaitTermination()
-    return landed_stream.latest_close(spark, out)
+
+# Multi-horizon forecasting ----------------------------------------------------------------
+
+def _horizon_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    bars = samples.reuse(load_bars(spark, data_dir))
+    spec = forecasting.default_spec(bars)
+    return bars, spec, forecasting.horizon_samples(bars, spec)
+
+
+def multi_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close predicted 1 to 5 closes out by a linear model per symbol and horizon."""
+    _, _, rows = _horizon_samples(spark, data_dir)
+    return forecasting.predictions(rows).withColumnRenamed("series", "symbol")
+
+
+def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first horizon's coefficients per symbol, largest first."""
+    _, _, rows = _horizon_samples(spark, data_dir)
+    c = forecasting.coefficients(rows).where(F.col("horizon") == 1)
+    rank = F.row_number().over(W.Window.partitionBy("series").orderBy(F.abs("coefficient").desc(), "position"))
+    return c.select(F.col("series").alias("symbol"), "feature", rank.cast("int").alias("rank"), "coefficient",
+                    F.abs("coefficient").alias("abs_coefficient"))
+
+
+def multi_horizon_forecast(spark: SparkSession, data_dir: str, origin: str = "last_labelled") -> DataFrame:
+    """Each symbol's next 5 closes with change, direction and trend."""
+    bars, spec, rows = _horizon_samples(spark, data_dir)
+    found = forecasting.with_labels(forecasting.forecasts(rows, origin), bars, spec)
+    return found.withColumnRenamed("series", "symbol")
+
+
+def horizon_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest importances averaged over the models of all forecast horizons of a symbol."""
+    _, _, rows = _horizon_samples(spark, data_dir)
+    each = rows.where("split <> 'latest'").select(
+        F.col("series").alias("symbol"), "ts", "split", "feature_names", "features", F.posexplode("targets").alias("horizon", "label"))
+    shares = trees.importances(each.withColumns({"n_trees": F.lit(100), "max_depth": F.lit(10)}), ("symbol", "horizon"))
+    # All horizons of a symbol have the same predictors.
+    mean = shares.groupBy("symbol", "feature").agg(F.avg("importance").alias("importance"))
+    return trees.top_importances(mean).select("symbol", "feature", "rank", "importance")
 
 
 # Lookback-window forecasting ------------------------------------------------------------------
 
-def _lookback(spark: SparkSession, data_dir: str) -> sequence.Lookback:
-    frame = samples.reuse(ind.basic_features(load_bars(spark, data_dir)))
-    kept = samples.reuse(samples.kept_features(frame))
-    fs = samples.lookback_feature_set(frame, kept)
-    return sequence.Lookback(sequence.feature_rows(frame, fs), lookback=60, horizons=5)
+def _lookback(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    bars = load_bars(spark, data_dir)
+    frame = samples.reuse(sequence.symbol_frame(bars, sequence.default_spec(bars)))
+    return frame, samples.reuse(sequence.fit_windows(frame))
 
 
 def lookback_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lookback(spark, data_dir).predictions()
+    """Each symbol's next 5 closes predicted from every window of 60 bars."""
+    return sequence.window_predictions(*_lookback(spark, data_dir)).withColumnRenamed("series", "symbol")
 
 
 def window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lookback(spark, data_dir).forecast()
+    """Each symbol's next 5 closes predicted from its last 60 bars."""
+    return sequence.window_forecasts(*_lookback(spark, data_dir)).withColumnRenamed("series", "symbol")
 
 
-def close_sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.close_sequence_run(*_requests(spark, data_dir))
+# Request batches -----------------------------------------------------------------------------
 
+def _requests(spark: SparkSession, data_dir: str):
+    bars = samples.reuse(load_bars(spark, data_dir))
+    return bars, read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "symbols")
 
-def long_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.long_horizon_run(*_requests(spark, data_dir))
 
+def multi_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts of every valid multi-horizon request."""
+    return runs.multi_horizon_run(*_requests(spark, data_dir))
 
-def sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.sequence_run(*_requests(spark, data_dir))
 
+def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics, rating and advice of every valid analysis request."""
+    return runs.analysis_run(*_requests(spark, data_dir))
 
-# Kernel machines and boosting ------------------------------------------------------------------
 
-def _regress(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
-    rows = named.with_models(scaled_rows(spark, data_dir), "Regression", [model], **settings)
-    return named.predict_named(rows).select("symbol", "ts", "split", "label", "prediction")
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per valid analysis request."""
+    bars, requested, symbols = _requests(spark, data_dir)
+    return runs.analysis_report(requested, runs.analysis_run(bars, requested, symbols))
 
 
-def _classify(spark: SparkSession, data_dir: str, model: str, **settings: float) -> DataFrame:
-    rows = named.with_models(direction_rows(spark, data_dir), "Classification", [model], **settings)
-    return named.predict_named(rows).select(
-        "symbol", "ts", "split", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+def sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from feature windows for every valid sequence request."""
+    return runs.sequence_run(*_requests(spark, data_dir), "sequence")
 
 
-def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close predicted by support-vector regression with a Gaussian kernel per symbol."""
-    return _regress(spark, data_dir, "SVR")
+def close_sequence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next close from close windows for every valid close-only request."""
+    return runs.sequence_run(*_requests(spark, data_dir), "close_sequence")
 
 
-def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-bar direction predicted by a support-vector classifier with a Gaussian kernel per symbol."""
-    return _classify(spark, data_dir, "SVM")
+def long_horizon_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close 30 to 365 bars ahead for every valid long-horizon request."""
+    return runs.sequence_run(*_requests(spark, data_dir), "long_horizon")
 
 
-def boosted_regression(spark: SparkSession, data_dir: str, n_estimators: int = 100,
-                       learning_rate: float = 0.1) -> DataFrame:
-    """Close predicted by gradient-boosted trees per symbol."""
-    return _regress(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
+def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each request, after serving all of them into a new folder."""
+    return serving.serve(*_requests(spark, data_dir), work_path(spark, f"served-{uuid.uuid4().hex}"))
 
 
-def boosted_classifier(spark: SparkSession, data_dir: str, n_estimators: int = 100,
-                       learning_rate: float = 0.1) -> DataFrame:
-    """Next-bar direction predicted by gradient-boosted trees per symbol."""
-    return _classify(spark, data_dir, "XGBoost", n_estimators=n_estimators, learning_rate=learning_rate)
+# Streaming ---------------------------------------------------------------------------------
 
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return work_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
 
-def training_curve(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
-    """Train and validation error of each boosting round, and the round at which to stop."""
-    design = design_rows(spark, data_dir)
-    parts = splits.validation_split(design).withColumn("split", F.when(F.col("part") == "fit", "train").otherwise(F.col("part")))
-    return boosting.training_curve(design.drop("split").join(parts.drop("part"), ["symbol", "ts"]), rounds=rounds)
 
+def stream_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, "landed_bars")
+    q = landed_stream.start_bar_stream(spark, data_dir, out)
+    q.awaitTermination()
+    return landed_stream.bar_table(spark, out)
 
-# Trees, forests and neighbours ---------------------------------------------------------------
 
-def _settings(rows: DataFrame, **values: int) -> DataFrame:
-    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, "latest_close")
+    q = landed_stream.start_latest_close_stream(spark, data_dir, out)
+    q.awaitTermination()
+    return landed_stream.latest_close(spark, out)
 
 
-def _as_classes(predicted: DataFrame) -> DataFrame:
-    """Mean labels as classes: 1 above one half, else 0."""
-    return predicted.select("symbol", "ts", "split", F.col("label").cast("int").alias("label"),
-                            (F.col("prediction") > 0.5).cast("int").alias("prediction"))
+# Studies -------------------------------------------------------------------------------------
 
+def _next_close_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = samples.model_frame(load_bars(spark, data_dir), design.ALL_LAGS)
+    return design.series_samples(design.with_settings(frame, first=1))
 
-def tree_regression(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
-    """Close predicted by one regression tree per symbol."""
-    return trees.predict_trees(_settings(scaled_rows(spark, data_dir), n_trees=1, max_depth=max_depth))
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All regression and direction models of every symbol, ranked by test score."""
+    return studies.model_comparison(_design(spark, data_dir, 1), direction_rows(spark, data_dir))
 
-def forest_regression(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Close predicted by the mean of many bootstrapped trees per symbol."""
-    return trees.predict_trees(_settings(scaled_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth))
 
+def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of the penalised linear models by penalty, for every symbol."""
+    return studies.penalty_search(_design(spark, data_dir, 1))
 
-def tree_classifier(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
-    """Next-bar direction predicted by one tree per symbol."""
-    rows = _settings(direction_rows(spark, data_dir), n_trees=1, max_depth=max_depth)
-    return _as_classes(trees.predict_trees(rows))
 
-
-def forest_classifier(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Next-bar direction by the mean class share of many trees, each split drawing some predictors."""
-    rows = _settings(direction_rows(spark, data_dir), n_trees=n_trees, max_depth=max_depth)
-    return _as_classes(trees.predict_trees(rows, root_subset=True))
+def retraining_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model that is never retrained loses against a monthly one, by symbol and month."""
+    return studies.retraining_drift(_next_close_samples(spark, data_dir))
 
 
-def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Close predicted as the mean of the nearest train rows of the symbol."""
-    return neighbours.predict_neighbours(_settings(scaled_rows(spark, data_dir), k=k))
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and risk of trading on the direction forecasts of every symbol."""
+    return studies.strategy_backtest(logistic_classifier(spark, data_dir), load_bars(spark, data_dir))
 
 
-def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Next-bar direction by majority of the nearest train rows of the symbol."""
-    return _as_classes(neighbours.predict_neighbours(_settings(direction_rows(spark, data_dir), k=k)))
+def replay_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-horizon requests forecast from what was known at their time, beside what followed."""
+    return studies.replay_forecasts(*(read_table(spark, data_dir, t) for t in ("runs", "symbols", "landed_bars")))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 predictors that each symbol's regression forest relies on most."""
-    # Splits depend on the order of values alone, so unscaled rows give the same forest.
-    shares = trees.importances(_settings(design_rows(spark, data_dir), n_trees=100, max_depth=10))
-    return trees.top_importances(shares).select(
-        "symbol", "feature", "rank", "importance", (F.col("rank") == 1).alias("is_best"))
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every bar with the time in which it was the known one."""
+    return versions.bar_versions(read_table(spark, data_dir, "landed_bars"))
 
 
-def horizon_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest importances averaged over the models of all forecast horizons of a symbol."""
-    _, mh = _multi_horizon(spark, data_dir)
-    rows = mh.scaled.select("symbol", "horizon", "ts", "split", "feature_names", F.col("xs").alias("features"),
-                            F.col("ys").alias("label"))
-    shares = trees.importances(_settings(rows, n_trees=100, max_depth=10), ("symbol", "horizon"))
-    # All horizons of a symbol have the same predictors.
-    mean = shares.groupBy("symbol", "feature").agg(F.avg("importance").alias("importance"))
-    return trees.top_importances(mean).select("symbol", "feature", "rank", "importance")
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that each listed symbol lacks and the fetch that fills them."""
+    return gaps.backfill_plan(read_table(spark, data_dir, "symbols"), merge_bar_sources(spark, data_dir))
 
 
 def extended_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

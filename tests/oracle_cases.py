@@ -6,7 +6,7 @@ from barsmith.operators import indicators_sql as isql
 from barsmith.operators import profile_sql as psql
 from barsmith.operators import selection_sql as ssql
 from barsmith.plans import jobs
-from barsmith.sources import landed_sql, payloads_sql, requests_sql
+from barsmith.sources import gaps_sql, landed_sql, payloads_sql, requests_sql, versions_sql
 from barsmith.streaming import landed_stream_sql
 
 SK = ["symbol", "ts"]
@@ -73,4 +73,6 @@ CASES = [
     ("correlation_matrix", jobs.correlation_matrix, ssql.CORRELATION_MATRIX_SQL, ["symbol", "ordinal_a", "ordinal_b"]),
     ("prune_correlated_features", jobs.prune_correlated_features, ssql.PRUNE_CORRELATED_FEATURES_SQL,
      ["symbol", "feature"]),
+    ("bar_versions", jobs.bar_versions, versions_sql.BAR_VERSIONS_SQL, ["symbol", "ts", "valid_from"]),
+    ("backfill_plan", jobs.backfill_plan, gaps_sql.BACKFILL_PLAN_SQL, ["symbol"]),
 ]

@@ -27,15 +27,12 @@ def test_linear_family_beats_the_mean_on_train(spark, small, name):
     assert (mse <= var * (1 + 1e-9)).all()
 
 
-@pytest.mark.parametrize("name", ["logistic_classifier", "kernel_classifier"])
-def test_classifiers_reach_the_majority_share(spark, small, name):
-    p = getattr(jobs, name)(spark, small).toPandas()
-    assert set(p.prediction.unique()) <= {0, 1}
+def test_logistic_classifier_reaches_the_majority_share(spark, small):
+    p = jobs.logistic_classifier(spark, small).toPandas()
+    assert ((p.probability > 0.5) == (p.prediction == 1)).all()
     tr = p[p.split == "train"]
     acc = per_symbol(tr, lambda x: (x.label == x.prediction).mean())
-    maj = per_symbol(tr, lambda x: max(x.label.mean(), 1 - x.label.mean()))
-    slack = 0.02 if name == "kernel_classifier" else 0.0
-    assert (acc >= maj - slack - 1e-12).all()
+    assert (acc >= per_symbol(tr, lambda x: max(x.label.mean(), 1 - x.label.mean())) - 1e-12).all()
 
 
 def test_gaussian_nb_predicts_binary_with_probabilities(spark, small):
@@ -45,15 +42,6 @@ def test_gaussian_nb_predicts_binary_with_probabilities(spark, small):
     assert ((p.probability > 0.5) | (p.prediction == 0)).all()
 
 
-def test_kernel_regression_beats_the_median(spark, small):
-    p = jobs.kernel_regression(spark, small).toPandas()
-    assert np.isfinite(p.prediction).all()
-    tr = p[p.split == "train"]
-    mae = per_symbol(tr, lambda x: (x.label - x.prediction).abs().mean())
-    med = per_symbol(tr, lambda x: (x.label - x.label.median()).abs().mean())
-    assert (mae <= med).all()
-
-
 def test_multi_horizon_models_fit_each_horizon(spark, small):
     p = jobs.multi_horizon_models(spark, small).toPandas()
     tr = p[p.split == "train"]

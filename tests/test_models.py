@@ -1,103 +1,53 @@
-"""Per-key models against closed forms and optimality conditions on made-up data."""
-
-import datetime as dt
+"""Linear models against closed forms and the conditions of their optimum on made-up data."""
 
 import numpy as np
 import pytest
 
-from barsmith.operators.models import bayes, linear, logistic
-
-RNG = np.random.default_rng(42)
-
-
-def rows_frame(spark, keys_x_y):
-    data = []
-    for key, x, y in keys_x_y:
-        for i in range(len(y)):
-            data.append((key, dt.date(2020, 1, 1) + dt.timedelta(days=i), [float(v) for v in x[i]], float(y[i])))
-    return spark.createDataFrame(data, "symbol string, ts date, features array<double>, label double")
+from barsmith.operators.models import linear
 
 
 def make(n=200, p=4, seed=0):
     r = np.random.default_rng(seed)
     x = r.normal(size=(n, p))
-    y = 3.0 + x @ np.arange(1, p + 1) + r.normal(scale=0.5, size=n)
-    return x, y
+    return x, 3.0 + x @ np.arange(1, p + 1) + r.normal(scale=0.5, size=n)
 
 
-def fitted(coefs, key):
-    row = coefs.where(f"symbol = '{key}'").first()
-    return row["intercept"], np.array(row["weights"])
-
-
-def test_ols_matches_numpy_with_collinear_columns(spark):
+def test_least_squares_of_collinear_columns_has_the_least_norm():
     x, y = make()
     x = np.column_stack([x, x[:, 0] + x[:, 1]])
-    coefs = linear.fit_linear(rows_frame(spark, [("A", x, y)]))
-    b, w = fitted(coefs, "A")
-    xc = np.column_stack([np.ones(len(y)), x])
+    b, w = linear.fit_rows(x, y, "ols")
     ref = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
-    assert w == pytest.approx(ref, abs=1e-6)
-    assert b == pytest.approx(y.mean() - x.mean(0) @ ref, abs=1e-6)
-    assert np.mean((y - xc @ np.concatenate([[b], w])) ** 2) <= np.var(y)
-
-
-def test_ridge_closed_form_and_keys_independent(spark):
-    x1, y1 = make(seed=1)
-    x2, y2 = make(seed=2)
-    coefs = linear.fit_linear(rows_frame(spark, [("A", x1, y1), ("B", x2, y2)]), method="ridge", alpha=2.5)
-    for key, x, y in (("A", x1, y1), ("B", x2, y2)):
-        b, w = fitted(coefs, key)
-        xc = x - x.mean(0)
-        ref = np.linalg.solve(xc.T @ xc + 2.5 * np.eye(x.shape[1]), xc.T @ (y - y.mean()))
-        assert w == pytest.approx(ref, abs=1e-8)
-
-
-def _enet_objective(x, y, b, w, alpha, r):
-    n = len(y)
-    res = y - b - x @ w
-    return res @ res / (2 * n) + alpha * r * np.abs(w).sum() + 0.5 * alpha * (1 - r) * w @ w
-
-
-@pytest.mark.parametrize("method,r", [("lasso", 1.0), ("elastic_net", 0.5)])
-def test_lasso_and_elastic_net_reach_the_minimum(spark, method, r):
-    x, y = make(p=6, seed=3)
-    coefs = linear.fit_linear(rows_frame(spark, [("A", x, y)]), method=method, alpha=0.3, l1_ratio=r)
-    b, w = fitted(coefs, "A")
-    best = _enet_objective(x, y, b, w, 0.3, r)
-    for _ in range(200):
-        w2 = w + RNG.normal(scale=1e-3, size=w.shape)
-        b2 = y.mean() - x.mean(0) @ w2
-        assert _enet_objective(x, y, b2, w2, 0.3, r) >= best * (1 - 1e-6)
-
-
-def test_logistic_gradient_vanishes(spark):
-    r = np.random.default_rng(5)
-    x = r.normal(size=(300, 3))
-    p = 1 / (1 + np.exp(-(0.5 + x @ np.array([1.0, -2.0, 0.5]))))
-    y = (r.uniform(size=300) < p).astype(float)
-    coefs = logistic.fit_logistic(rows_frame(spark, [("A", x, y)]))
-    b, w = fitted(coefs, "A")
-    q = 1 / (1 + np.exp(-(b + x @ w)))
-    grad_w = w + x.T @ (q - y)
-    grad_b = np.sum(q - y)
-    assert np.abs(grad_w).max() < 1e-6 and abs(grad_b) < 1e-6
-
-
-def test_gaussian_nb_matches_formula(spark):
-    r = np.random.default_rng(7)
-    x = np.vstack([r.normal(0, 1, size=(60, 2)), r.normal(1.5, 2, size=(40, 2))])
-    y = np.array([0] * 60 + [1] * 40, dtype=float)
-    df = rows_frame(spark, [("A", x, y)])
-    model = bayes.fit_gaussian_nb(df)
-    out = bayes.predict_gaussian_nb(df, model).orderBy("ts").collect()
-    eps = 1e-9 * x.var(axis=0).max()
-    scores = []
-    for c in (0, 1):
-        xc = x[y == c]
-        mu, var = xc.mean(0), xc.var(0) + eps
-        ll = -0.5 * np.log(2 * np.pi * var).sum() - (((x - mu) ** 2) / (2 * var)).sum(1)
-        scores.append(np.log(len(xc) / len(x)) + ll)
-    prob = 1 / (1 + np.exp(scores[0] - scores[1]))
-    assert [row["probability"] for row in out] == pytest.approx(prob, abs=1e-9)
-    assert [row["prediction"] for row in out] == list((scores[1] > scores[0]).astype(int))
+    assert w == pytest.approx(ref, abs=1e-6) and b == pytest.approx(y.mean() - x.mean(0) @ ref, abs=1e-6)
+
+
+@pytest.mark.parametrize("standardise", [False, True])
+def test_ridge_matches_its_closed_form_from_added_sums(standardise):
+    x, y = make(seed=1)
+    x[:, 2] = x[:, 2] * 50 + 7
+    sums = linear.row_sums(x[:80], y[:80]) + linear.row_sums(x[80:], y[80:])
+    b, w = linear.fit_sums(sums, 4, "ridge", 2.5, standardise=standardise)
+    spread = x.std(0) if standardise else np.ones(4)
+    xc = (x - x.mean(0)) / spread
+    ref = np.linalg.solve(xc.T @ xc + 2.5 * np.eye(4), xc.T @ (y - y.mean())) / spread
+    assert w == pytest.approx(ref, abs=1e-8) and b == pytest.approx(y.mean() - x.mean(0) @ ref)
+
+
+def test_a_constant_predictor_gets_no_weight():
+    x, y = make(seed=2)
+    x[:, 1] = 4.2
+    for method in ("ridge", "lasso", "elastic_net"):
+        assert linear.fit_sums(linear.row_sums(x, y), 4, method, 0.1, standardise=True)[1][1] == 0
+
+
+@pytest.mark.parametrize("ratio", [1.0, 0.5])
+@pytest.mark.parametrize("alpha", [0.001, 0.1, 1.0, 10.0])
+def test_lasso_and_elastic_net_meet_the_conditions_of_their_optimum(ratio, alpha):
+    for seed in range(5):
+        r = np.random.default_rng(seed)
+        x = r.normal(size=(300, 3)).cumsum(0) @ r.normal(size=(3, 12)) + 0.05 * r.normal(size=(300, 12))  # nearly collinear
+        x = (x - x.mean(0)) / x.std(0)
+        y = x[:, 0] - 2 * x[:, 5] + r.normal(size=300)
+        b, w = linear.fit_rows(x, y, "elastic_net", alpha, ratio)
+        slope = x.T @ (y - b - x @ w) / 300 - alpha * (1 - ratio) * w
+        assert (np.abs(slope) <= alpha * ratio + 1e-6).all()
+        assert slope[w != 0] == pytest.approx(alpha * ratio * np.sign(w[w != 0]), abs=1e-6)

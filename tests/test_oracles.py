@@ -7,7 +7,7 @@ from tests.oracle_cases import CASES
 
 ODD_CASES = {"ingest_landed_bars", "ingest_rejects", "ingest_daily_payloads", "payload_status",
              "merge_bar_sources", "validate_runs", "validate_series", "basic_feature_table",
-             "missing_counts", "oscillator_indicators", "trend_indicators"}
+             "missing_counts", "oscillator_indicators", "trend_indicators", "bar_versions", "backfill_plan"}
 
 
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])

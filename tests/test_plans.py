@@ -23,7 +23,6 @@ def test_feature_table_has_one_exchange_after_the_bars(spark, sf_small):
     assert "Python" not in extended
 
 
-def test_symbol_filter_reaches_the_scan(spark, sf_small):
-    df = jobs.load_bars(spark, sf_small).where("symbol = 'VELK.BSE'")
-    plan = physical(df)
-    assert "PushedFilters" in plan
+def test_a_bar_filter_reaches_the_scan(spark, sf_small):
+    plan = physical(jobs.load_bars(spark, sf_small).where("ts >= date'2020-01-01'"))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts,2020-01-01\)", plan)
