@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from barsmith.session import ship_package
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_BLANK = 10_000
+BLANKS = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -31,6 +34,26 @@ def load_encoder(ranks_file: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class Encoder:
+    """Encodes whole texts; ``encode`` gives the same ids as the vocabulary's two encoders.
+
+    The faster one backtracks over runs of white space and fails on very long ones. Texts that hold
+    such a run go to the other, which reads the ``.json`` file beside the rank file.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.ranks_file, self.fast, self.steady = ranks_file, load_encoder(ranks_file), None
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < LONG_BLANK or not BLANKS.search(text):
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        if self.steady is None:
+            from tokenizers import Tokenizer
+
+            self.steady = Tokenizer.from_file(os.path.splitext(self.ranks_file)[0] + ".json")
+        return np.array(self.steady.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def difference(sizes: list[int], k: int) -> list[list[int]]:
     """Split items into ``k`` groups of nearly equal sums (Karmarkar-Karp multiway differencing).
 
@@ -100,7 +123,7 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 0
     ship_package(docs.sparkSession)
 
     def run(batches):
-        encoder = load_encoder(ranks_file)
+        encoder = Encoder(ranks_file)
         next_id = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
         held: list[tuple] = []  # (document's id and tokens, start, length)
         out: list[tuple] = []
@@ -125,7 +148,7 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 0
         for batch in batches:
             for i in range(batch.num_rows):
                 text = batch.column(1)[i].as_py() or ""
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text), end_id).astype("<u4")
                 doc = (batch.column(0)[i].as_py(), ids)
                 whole = len(ids) // capacity * capacity
                 emit([(doc, at, capacity)] for at in range(0, whole, capacity))
