@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from barsmith.llm.tables import labelled_sample, stored
 
 #: Words and their forms are each hashed to this many buckets, which bounds the classifier's table.
 BUCKETS = 1 << 12
+#: Steps between two looks at whether the distance still falls.
+PATIENCE = 20
 
 
 def _features(docs: DataFrame, *keep: str) -> DataFrame:
@@ -64,24 +69,64 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int, sharpne
         "doc", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), F.coalesce("p", even).alias("p"))
 
 
-def _rate(steps: list[list[float]], lowest: float) -> Column:
-    """A document's rate after the given gradient steps, each projected onto rates >= ``lowest``."""
-    rate = F.lit(1.0)
-    if not steps:
-        return F.greatest(rate, F.lit(lowest))
-    moves = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(moves, rate, lambda r, step: F.greatest(F.lit(lowest), r - F.aggregate(
-        F.zip_with("p", step, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)))
+def _moved(steps: list[list[float]], lowest: float) -> Column:
+    """``state`` after the given steps, each projected onto rates of at least ``lowest``.
+
+    ``state`` holds the last rate and the point ahead of it from which the next step goes on. A step is
+    its momentum, followed by how far each domain moves.
+    """
+    def step(state: Column, s: Column) -> Column:
+        down = F.aggregate(F.zip_with("p", F.slice(s, 2, len(steps[0]) - 1), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
+        rate = F.greatest(F.lit(lowest), state["ahead"] - down)
+        ahead = F.greatest(F.lit(lowest), rate + s[0] * (rate - state["rate"]))
+        return F.struct(rate.alias("rate"), ahead.alias("ahead"))
+
+    return F.aggregate(F.array(*[F.array(*map(F.lit, s)) for s in steps]), F.col("state"), step) if steps else F.col("state")
+
+
+def fit_rates(rows: DataFrame, share: list[float], lowest: float = 0.0, tolerance: float = 1e-3) -> DataFrame:
+    """``rows`` (with ``tokens`` and ``p``) and the ``rate`` at which the domains have their ``share`` of tokens.
+
+    Accelerated projected gradient steps (Nesterov) from rate 1 go on until every domain is within
+    ``tolerance`` of all tokens. If the distance stops falling first, no rates reach the target: a
+    warning names the shares of the nearest ones, which are returned.
+    """
+    state = F.struct(*[F.lit(max(1.0, lowest)).alias(name) for name in ("rate", "ahead")])
+    rows = rows.withColumn("state", state)
+    steps: list[list[float]] = []
+    goal, errors, pace = None, [], 1.0
+    while True:
+        now = rows.select("tokens", "p", _moved(steps, lowest)["ahead"].alias("rate")).agg(
+            *[F.sum(F.col("rate") * F.col("tokens") * F.col("p")[k]) for k in range(len(share))]).first()
+        if not now[0]:  # no tokens at all
+            break
+        if goal is None:
+            start = [max(x, 1e-9) for x in now]
+            goal = [s * max(x / s for x, s in zip(now, share) if s) for s in share]
+        errors.append(max(abs(x - g) for x, g in zip(now, goal)) / sum(goal))
+        if errors[-1] <= tolerance:
+            break
+        if len(errors) > 2 * PATIENCE and min(errors[-PATIENCE:]) > 0.99 * min(errors[:-PATIENCE]):
+            warnings.warn(f"target shares {share} can't be reached; the nearest are {[x / sum(now) for x in now]}")
+            break
+        if len(errors) > 1 and errors[-1] > errors[-2]:
+            pace = 1.0  # the momentum overshot
+        faster = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        steps.append([(pace - 1) / faster, *[(x - g) / s for x, g, s in zip(now, goal, start)]])
+        pace = faster
+        if len(steps) == PATIENCE:  # each pass repeats the steps since the rates were last written
+            rows, steps = stored(rows.withColumn("state", _moved(steps, lowest)), "rates"), []
+    return rows.withColumn("rate", _moved(steps, lowest)["ahead"]).drop("state")
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest_rate: float = 0.0,
-        tolerance: float = 1e-3, max_steps: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        tolerance: float = 1e-3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find how often each document should be read so that domains have their target share of tokens.
 
     ``labels`` (the id and ``label``, a domain) teaches a classifier, which gives every document a
     probability for each domain in ``targets``. The rates minimise the squared distance between
     the expected tokens of each domain, sum(rate * tokens * probability), and its target, over rates
-    of at least ``lowest_rate``, by projected gradient steps from rate 1. The total is the least at
+    of at least ``lowest_rate``, by projected gradient steps (``fit_rates``). The total is the least at
     which no domain has to shrink. Each step is one aggregate with one number per domain; a rate
     follows from the document's probabilities and those numbers, so nothing else is kept or moved.
 
@@ -94,18 +139,4 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], lowest_ra
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     model = fit_domains(docs, labels, names, id_col=id_col, text_col=text_col)
     rows = stored(domain_posteriors(slim, model, len(names)), "posteriors")
-
-    steps: list[list[float]] = []
-    goal = None
-    for _ in range(max_steps):
-        now = rows.select("tokens", "p", _rate(steps, lowest_rate).alias("rate")).agg(
-            *[F.sum(F.col("rate") * F.col("tokens") * F.col("p")[k]) for k in range(len(names))]).first()
-        if not now[0]:
-            break
-        if goal is None:
-            start = [max(x, 1e-9) for x in now]
-            goal = [s * max(x / s for x, s in zip(start, share) if s) for s in share]
-        if max(abs(x - g) for x, g in zip(now, goal)) <= tolerance * sum(goal):
-            break
-        steps.append([(x - g) / s for x, g, s in zip(now, goal, start)])
-    return rows.select(F.col("doc").alias(id_col), "tokens", "p", _rate(steps, lowest_rate).alias("rate"))
+    return fit_rates(rows, share, lowest_rate, tolerance).select(F.col("doc").alias(id_col), "tokens", "p", "rate")
