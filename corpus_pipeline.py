@@ -19,37 +19,56 @@ from barsmith.llm.tables import read, stored
 from barsmith.llm.toxicity import fit_tagger, tag_toxicity
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in the column ``doc_id`` of ``ids``, one row for each id."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+ROW = "__row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key in ``ROW`` that only equal rows share; keys sort by id, rows without an id last.
+
+    Ids may be missing or repeated, so they can't tell rows apart.
+    """
+    place = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("~")), 20, "0")
+    return docs.withColumn(ROW, F.concat(
+        F.when(F.col("doc_id").isNull(), "~").otherwise(""), place, *[F.hex(F.xxhash64(F.lit(i), *docs.columns)) for i in (1, 2)]))
+
+
+def keep(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of each key of ``rows`` that ``keys`` names, without the key."""
+    return rows.join(keys.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the toxicity tagger scores 0.5 or more, and documents without an id."""
+    """Drop documents that the toxicity tagger scores 0.5 or more; all others stay, repeated rows too."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return keep(docs, tag_toxicity(docs, fit_tagger(docs, labels)).where("score < 0.5"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"))
+    return tag_toxicity(whole, fit_tagger(docs, labels), id_col="doc").where("score < 0.5").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return keep(docs, exact_duplicates(docs).where("kept"))
+    """Keep one document of each group of equal texts: the one with the smallest id, if any has one."""
+    rows = keyed(docs)
+    return keep(rows, exact_duplicates(rows, id_col=ROW).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return keep(docs, similar_texts(docs, ngram=5, percent=80).where("doc_id = component_id"))
+    """Keep one document of each group that shares four fifths of its five-word shingles, chosen as above."""
+    rows = keyed(docs)
+    found = similar_texts(rows, ngram=5, percent=80, id_col=ROW)
+    return keep(rows, found.where(F.col(ROW) == F.col("component_id")))
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents so that well written ones reach their share of all words.
 
     No document is read less than once. The part of a rate beyond a whole number is the chance of
-    one more copy, drawn from a hash of the id, so that a repeated run gives the same rows.
+    one more copy, drawn from a hash of the row, so that a repeated run gives the same rows.
     """
-    rates = mix(docs, quality_labels(spark, data_dir), QUALITY_TARGETS, lowest_rate=1.0)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copy")), F.lit(1_000_000)) / 1_000_000
-    copies = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("__copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
+    rows = keyed(docs)
+    labels = rows.select(ROW, "doc_id").join(quality_labels(spark, data_dir), "doc_id").select(ROW, "label")
+    rates = mix(rows, labels, QUALITY_TARGETS, lowest_rate=1.0, id_col=ROW)
+    chance = F.pmod(F.xxhash64(ROW, F.lit("copy")), F.lit(1_000_000)) / 1_000_000
+    copies = rates.select(ROW, F.floor(F.col("rate") + chance).cast("int").alias("__copies")).dropDuplicates([ROW])
+    return rows.join(copies, ROW).select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
