@@ -48,23 +48,30 @@ class Graph:
         links[new, :degree] = self._spread(new, found, degree)
         source, target = np.repeat(new, degree), links[new, :degree].ravel()
         source, target = source[target >= 0], target[target >= 0]
+        fresh = ~(links[target] == source[:, None]).any(1)
+        source, target = source[fresh], target[fresh]
         by = np.argsort(target, kind="stable")  # links back: each target gets a row of new neighbours
         nodes, first, count = np.unique(target[by], return_index=True, return_counts=True)
         place = np.arange(len(by)) - np.repeat(first, count)
+        held = (links[nodes] >= 0).sum(1)  # links fill a node's first slots
+        roomy = held + count <= 2 * degree
+        here = np.repeat(roomy, count)
+        links[target[by][here], (np.repeat(held, count) + place)[here]] = source[by][here]
         back = np.full((len(nodes), 4 * degree), -1)
         fits = place < 4 * degree
         back[np.repeat(np.arange(len(nodes)), count)[fits], place[fits]] = source[by][fits]
+        nodes, back = nodes[~roomy], back[~roomy]  # only full nodes choose anew
         for i in range(0, len(nodes), 512):
             part = nodes[i:i + 512]
             links[part] = self._spread(part, np.concatenate([links[part], back[i:i + 512]], 1), 2 * degree)
 
     def _spread(self, nodes: np.ndarray, found: np.ndarray, most: int) -> np.ndarray:
         """The ``most`` best candidates of each node: first those nearer to it than to a better one."""
-        alike = np.einsum("ncd,nd->nc", self.near[found], self.near[nodes])
+        alike = (self.near[found] @ self.near[nodes][:, :, None])[:, :, 0]
         alike[(found < 0) | (found == nodes[:, None])] = -2
         order = np.argsort(-alike, 1, kind="stable")
         found, alike = np.take_along_axis(found, order, 1), np.take_along_axis(alike, order, 1)
-        between = np.einsum("ncd,ned->nce", self.near[found], self.near[found])
+        between = self.near[found] @ self.near[found].transpose(0, 2, 1)
         rows, width = found.shape
         chosen, again = np.zeros((rows, width), bool), np.zeros((rows, width), bool)
         again[:, 1:] = found[:, 1:] == found[:, :-1]
