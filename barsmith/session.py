@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     value = shared_dir(spark)
     if not value:
+        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         value = tempfile.mkdtemp(prefix="barsmith-ckpt-")
         spark.conf.set("spark.checkpoint.dir", value)
     if not spark.sparkContext.getCheckpointDir():
