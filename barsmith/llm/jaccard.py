@@ -15,7 +15,7 @@ from barsmith.session import ship_package
 #: Most sets that one region of the join holds in memory; larger ones are split into pairs of blocks.
 REGION = 2000
 #: Regions up to this size are compared directly.
-LEAF = 256
+LEAF = 32
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,26 +107,103 @@ class Similarity:
         first = np.searchsorted(owner[order], np.arange(len(cuts)))
         return np.concatenate(hashes)[order], np.concatenate(kinds)[order], first
 
+    def profiles(self, shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """How many shingles of each set fall into each of many bins, once for every size class of the set.
+
+        Two sets of a class differ in at least as many shingles as their counts differ in all bins
+        together. So a pair whose counts differ by more than the class allows is certainly not linked.
+        Counts stop at 255, which never adds to a difference. Returns the set, the class, the allowed
+        difference and the counts.
+        """
+        size = np.diff(cuts)
+        low = np.maximum(np.searchsorted(self.tops, -(-size * self.percent // 100)), 1)
+        own = np.searchsorted(self.tops, size)
+        n = np.maximum(own - low + 1, 0)
+        sets = np.repeat(np.arange(len(size)), n)
+        classes = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[sets]
+        bins = self.tops[classes] // 2 + 1
+        hashed, counts = mix(shingles + np.uint64(1)), []
+        for i, b in zip(sets, bins):
+            found = np.bincount((hashed[cuts[i]:cuts[i + 1]] % np.uint64(b)).astype(np.int64), minlength=b)
+            counts.append(np.minimum(found, 255).astype(np.uint8).tobytes())
+        return sets, classes, self._difference(self.tops[classes]), counts
+
+
+def apart(counts: list[bytes], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """By how much the counts of each pair differ; both of a pair have equally many bins."""
+    flat, size = np.frombuffer(b"".join(counts), np.uint8).astype(np.int16), np.array([len(c) for c in counts])
+    first, out = np.cumsum(size) - size, np.zeros(len(one), np.int64)
+    ends = np.cumsum(size[one])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, 1 << 22)))
+    for lo, hi in zip(cuts, np.append(cuts[1:], len(one))):
+        n = size[one[lo:hi]]
+        begin = np.cumsum(n) - n
+        step = np.arange(n.sum()) - np.repeat(begin, n)
+        gap = np.abs(flat[step + np.repeat(first[one[lo:hi]], n)] - flat[step + np.repeat(first[other[lo:hi]], n)])
+        out[lo:hi] = np.add.reduceat(gap, begin, dtype=np.int64)
+    return out
+
 
 def lead_nodes(batches):
-    """One row for each signature of a batch, with the smallest node that has it, and the links to that node.
+    """The nodes under each signature of a batch, without those that lie very close to the first one.
 
-    A link is a pair of rows under a signature of its own. So a signature that very many nodes share
-    has one row for each batch in the shuffle that follows, and still connects the same nodes.
+    Those are linked to the first one here, which stands for them in the rest of the join. A link is a
+    row with a lead, under a signature of its own. So a signature that very many near copies share has few rows for each
+    batch in the shuffle that follows.
     """
     for batch in batches:
-        nodes, signatures = (batch.column(i).flatten().to_numpy() for i in (0, 1))
-        if not len(nodes):
+        owners, signatures, known, allowed = (batch.column(i).flatten().to_numpy() for i in range(4))
+        counts = batch.column(4).flatten().to_pylist()
+        if not len(owners):
             continue
-        order = np.argsort(signatures)
-        nodes, signatures = nodes[order], signatures[order]
-        first = np.flatnonzero(np.diff(signatures, prepend=signatures[0] - 1))
-        lead = np.minimum.reduceat(nodes, first)
-        leads = np.repeat(lead, np.diff(np.append(first, len(nodes))))
-        pairs = np.unique(np.stack([leads, nodes])[:, leads < nodes], axis=1)
-        link = mix(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64)).view(np.int64)
-        yield pa.record_batch([pa.array(np.concatenate([signatures[first], link, link])),
-                               pa.array(np.concatenate([lead, pairs[0], pairs[1]]))], names=["signature", "node"])
+        known, unique = np.unique(known, return_index=True)
+        order = np.lexsort((owners, signatures))
+        nodes, signatures = owners[order], signatures[order]
+        new = np.ones(len(nodes), bool)
+        new[1:] = (signatures[1:] != signatures[:-1]) | (nodes[1:] != nodes[:-1])
+        nodes, signatures = nodes[new], signatures[new]
+        head = np.flatnonzero(np.diff(signatures, prepend=signatures[0] - 1))
+        lead = np.repeat(nodes[head], np.diff(np.append(head, len(nodes))))
+        rest = np.flatnonzero(lead != nodes)
+        pairs, place = np.unique(np.stack([lead[rest], nodes[rest]]), axis=1, return_inverse=True)
+        one, other = unique[np.searchsorted(known, pairs)]
+        close = apart(counts, one, other) <= allowed[one] // 4
+        stay = np.ones(len(nodes), bool)
+        stay[rest[close[place.reshape(-1)]]] = False
+        links = np.ascontiguousarray(pairs[:, close])
+        link = mix(mix(links[0].view(np.uint64)) + links[1].view(np.uint64)).view(np.int64)
+        yield pa.record_batch([
+            pa.array(np.concatenate([signatures[stay], link])),
+            pa.array(np.concatenate([nodes[stay], links[1]])),
+            pa.concat_arrays([pa.nulls(int(stay.sum()), pa.int64()), pa.array(links[0])])], names=["signature", "node", "lead"])
+
+
+def close_nodes(table: pa.Table) -> pa.Table:
+    """Links that connect all nodes of each cell whose counts allow that sets they stand for are linked.
+
+    A node stands for others within a quarter of the allowed difference, so one and a half times
+    that difference is allowed here. Near copies take one comparison each: whatever is connected
+    is not looked for again.
+    """
+    table = table.sort_by("cell")
+    cell, node, allowed = (table.column(c).to_numpy() for c in ("cell", "node", "allowed"))
+    counts, edges = table.column("counts").to_pylist(), []
+    first = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
+    for a, b in zip(first, np.append(first[1:], len(cell))):
+        bins = len(counts[a])
+        members = [i for i in range(a, b) if len(counts[i]) == bins]  # always all, unless cells' hashes collide
+        matrix = np.frombuffer(b"".join(counts[i] for i in members), np.uint8).reshape(-1, bins).astype(np.int16)
+        left, limit = np.arange(len(members)), allowed[a] + 2 * (allowed[a] // 4)
+        while len(left):
+            front, left = [left[0]], left[1:]
+            while front and len(left):
+                i = front.pop()
+                near = np.abs(matrix[left] - matrix[i]).sum(1, dtype=np.int64) <= limit
+                edges.extend((node[members[i]], node[members[j]]) for j in left[near])
+                front.extend(left[near])
+                left = left[~near]
+    edges = np.array(edges, np.int64).reshape(-1, 2)
+    return pa.table({"node": edges[:, 0], "lead": edges[:, 1]})
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -162,28 +239,57 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def join_region(sets: list[np.ndarray], rule: Similarity, members: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Edges that connect all linked sets of a region, as positions; at most one per set and region.
-
-    A large region is divided by pivots: each set belongs to its nearest pivot's region (Voronoi)
-    and is copied to every region whose pivot is at most twice the allowed distance further away,
-    where by the triangle inequality a linked set may belong. Regions are joined in the same way
-    until they are small, or until no pivot separates them, and then compared directly.
+def far_pivots(sets: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``most`` sets, each the farthest from those before it, and all sets' distances to them."""
+    shingles, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
+    first, pivots, columns = np.cumsum(sizes) - sizes, [0], []
+    while True:
+        pivot = sets[pivots[-1]]
+        found = pivot[np.minimum(np.searchsorted(pivot, shingles), len(pivot) - 1)] == shingles
+        common = np.add.reduceat(found, first, dtype=np.int64)
+        columns.append(1 - common / (sizes + len(pivot) - common))
+        nearest = np.min(columns, axis=0)
+        if len(pivots) == most or nearest.max() == 0:
+            return np.array(pivots), np.stack(columns, 1)
+        pivots.append(int(nearest.argmax()))
+
+
+def join_region(sets: list[np.ndarray], rule: Similarity, members: np.ndarray | None = None,
+                splits: list[int] | None = None) -> list[tuple[int, int]]:
+    """Edges that connect all linked sets of a region, as positions.
+
+    Pivots far from each other divide a region: each set belongs to its nearest pivot (Voronoi), or
+    to a region of the rest if it lies further than twice the allowed distance from all of them. A
+    set is copied to every other pivot where by the triangle inequality a linked set may belong: one
+    that is at most twice the allowed distance further away than its nearest, and at most once that
+    distance further than the outermost set that belongs there. Sets within the allowed distance of their pivot are linked to it at once; of them,
+    only those go on that may be linked to sets further out. The regions are joined in the same
+    way until they are small, or until no pivot separates them, and then compared directly.
+    ``splits`` collects the sizes of regions that pivots divided.
     """
     members = np.arange(len(sets)) if members is None else members
-    sizes = np.array([len(sets[i]) for i in members])
+    chosen = [sets[i] for i in members]
+    sizes = np.array([len(s) for s in chosen])
     if len(members) > LEAF:
-        pivots = members[::max(1, len(members) // 16)]
-        size = np.array([len(sets[i]) for i in pivots])
-        common = overlaps([sets[i] for i in members], [sets[i] for i in pivots])
-        distance = 1 - common / (sizes[:, None] + size - common)
-        reach = distance.min(1, keepdims=True) + 2 * (100 - rule.percent) / 100 + 1e-5
-        inside = distance <= reach
-        inside = inside[:, np.bincount(distance.argmin(1), minlength=len(pivots)) > 0]
-        if inside.sum(0).max() <= len(members) * 3 // 4 and 4 * inside.sum() <= 5 * len(members):
-            return [e for column in inside.T for e in join_region(sets, rule, members[column])]
+        reach, slack = (100 - rule.percent) / 100, 1e-6
+        pivots, distance = far_pivots(chosen, 16)
+        nearest = distance.min(1)
+        home = np.where(nearest <= 2 * reach, distance.argmin(1), -1)
+        radius = np.array([nearest[home == j].max() for j in range(len(pivots))])  # a pivot is at home with itself
+        inside = (distance <= nearest[:, None] + 2 * reach + slack) & (distance <= radius + reach + slack)
+        parts, edges = [np.flatnonzero(home < 0)], []
+        for pivot, d, near in zip(pivots, distance.T, inside.T):
+            common = np.rint((1 - d) * (sizes + sizes[pivot]) / (2 - d))
+            ball = near & rule.linked(common, sizes, sizes[pivot])
+            edges.extend((int(members[pivot]), int(members[i])) for i in np.flatnonzero(ball) if i != pivot)
+            outer = d[near & ~ball].min(initial=np.inf)
+            parts.append(np.flatnonzero(near & (~ball | (d >= outer - reach - slack))))
+        parts = [p for p in parts if len(p) > 1]
+        if sum(len(p) ** 2 for p in parts) <= len(members) ** 2 * 3 // 4 and max(map(len, parts), default=0) < len(members):
+            if splits is not None:
+                splits.append(len(members))
+            return edges + [e for part in parts for e in join_region(sets, rule, members[part], splits)]
     edges, left = [], np.ones(len(members), bool)
-    chosen = [sets[i] for i in members]
     linked = np.concatenate([rule.linked(overlaps(chosen[i:i + 512], chosen), sizes[i:i + 512, None], sizes)
                              for i in range(0, len(chosen), 512)])
     for i in range(len(members)):
@@ -196,16 +302,30 @@ def join_region(sets: list[np.ndarray], rule: Similarity, members: np.ndarray |
     return edges
 
 
+def in_blocks(members: DataFrame, group: str, member: str) -> DataFrame:
+    """``members`` once for each pair of blocks ``a``, ``b`` of its group; any two meet in one pair at least.
+
+    A group of up to ``REGION`` members is one block. ``blocks`` says how many there are.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    sized = members.join(sizes, group).withColumn("blocks", F.when(F.col("size") <= REGION, 1).otherwise(
+        F.ceil(F.col("size") / (REGION / 2)).cast("int"))).drop("size")
+    own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return sized.withColumn("own", own).withColumn("other", other).withColumn("a", F.least("own", "other")).withColumn(
+        "b", F.greatest("own", "other")).drop("own", "other")
+
+
 def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of at least ``percent`` %.
 
     Equal sets are merged first. Most texts lie at distance 1 from every other, where pivots can't
-    tell them apart, so the space is first divided into clusters that certainly hold all links:
-    sets that share a signature (see ``Similarity``), connected within their size class, so that
-    chance meetings don't chain texts of all sizes together. Each cluster is then joined by
-    ``join_region``; one of more than ``REGION`` sets is dealt into blocks, each pair of which is
-    a region of its own. No pair of documents ever becomes a row, only one edge per set and region.
+    tell them apart, so the space is first divided into clusters that certainly hold all links.
+    Linked sets share a signature (see ``Similarity``). Sets that share one by chance are told apart
+    by short counts of their shingles, so that they neither chain clusters together nor have their
+    texts read again. Each cluster is then joined by ``join_region``; one of more than ``REGION``
+    sets is dealt into blocks, each pair of which is a region of its own.
 
     Returns one row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to. Texts without words are linked with nothing. Rows that repeat an id and text are
@@ -229,10 +349,15 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
                 nodes = mix(np.repeat(whole, np.diff(first)) + classes.astype(np.uint64))
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x.view(np.int64)))
                          for x in (nodes, signatures)]
+                owner, kinds, allowed, counts = rule.profiles(found, cuts)
+                known = mix(whole[owner] + kinds.astype(np.uint64)).view(np.int64)
+                first = pa.array(np.searchsorted(owner, np.arange(len(cuts))), pa.int32())
+                lists += [pa.ListArray.from_arrays(first, x) for x in (
+                    pa.array(known), pa.array(allowed, pa.int64()), pa.array(counts, pa.binary()))]
                 yield pa.record_batch(
                     [batch.column(0).slice(i, j - i), pa.array(np.diff(cuts), pa.int64()), pa.array(whole.view(np.int64)),
                      *lists, batch.column(2).slice(i, j - i)],
-                    names=["doc", "n_shingles", "set", "nodes", "signatures", "hash"])
+                    names=["doc", "n_shingles", "set", "nodes", "signatures", "known", "allowed", "counts", "hash"])
 
     def join(table):
         ids, sets = table.column("set").to_numpy(), []
@@ -248,25 +373,33 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
         return pa.table({"u": ids[edges[:, 0]], "v": ids[edges[:, 1]]})
 
     rows = stored(keyed.mapInArrow(
-        fingerprints, f"doc {kind}, n_shingles long, set long, nodes array<long>, signatures array<long>, hash long"),
-        "fingerprints")
+        fingerprints, f"doc {kind}, n_shingles long, set long, nodes array<long>, signatures array<long>, "
+        "known array<long>, allowed array<long>, counts array<binary>, hash long"), "fingerprints")
     own = rows.where("n_shingles > 0")
-    signed = own.select("nodes", "signatures").mapInArrow(lead_nodes, "signature long, node long")
-    signed = signed.withColumn("low", F.min("node").over(Window.partitionBy("signature")))
-    clusters = components(signed.where("node > low").select("node", "low"))
+    signed = own.select("nodes", "signatures", "known", "allowed", "counts").mapInArrow(
+        lead_nodes, "signature long, node long, lead long")
+    same = Window.partitionBy("signature")
+    # Nodes that share several signatures with the same others are compared once.
+    cell = F.when(F.col("lead").isNull(), F.xxhash64("low", "high", F.bit_xor("node").over(same)))
+    signed = signed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+    signed = stored(signed.withColumn("cell", cell).where("lead is not null or low < high").select(
+        "node", "lead", "cell").distinct(), "cells")
+    cells = signed.where("lead is null").select("cell", "node")
+    profiles = own.select("set", F.explode(F.arrays_zip("known", "allowed", "counts")).alias("x")).select(
+        "set", F.col("x.known").alias("node"), "x.allowed", "x.counts")
+    counts = profiles.drop("set").join(cells.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    # Small cells share a task's table, large ones have one for each pair of blocks.
+    tables = F.pmod("cell", F.lit(cells.count() // 5000 + 1))
+    regions = in_blocks(cells, "cell", "node").withColumn("region", F.when(F.col("blocks") == 1, tables).otherwise(F.col("cell")))
+    edges = signed.where("lead is not null").select("node", "lead").unionByName(regions.join(counts, "node").select(
+        "region", "a", "b", "cell", "node", "allowed", "counts").groupBy("region", "a", "b").applyInArrow(
+        close_nodes, "node long, lead long"))
+    clusters = components(edges)
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
-    nodes = own.select("set", F.explode(F.array_distinct("nodes")).alias("node")).distinct()
-    clusters = stored(nodes.join(clusters, "node").select("set", "component"), "clusters")
-
-    blocks = F.ceil(F.col("sets") / (REGION / 2)).cast("int")
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    regions = clusters.join(sizes, "component").withColumn("blocks", F.when(F.col("sets") <= REGION, 1).otherwise(blocks))
-    regions = regions.withColumn("own", block).select(
-        "set", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    regions = regions.select("set", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-
-    regions = regions.groupBy("set").agg(F.collect_set(F.struct("component", "a", "b")).alias("regions"))
+    clusters = stored(profiles.select("set", "node").join(clusters, "node").select("set", "component").distinct(), "clusters")
+
+    regions = in_blocks(clusters, "component", "set").groupBy("set").agg(
+        F.collect_set(F.struct("component", "a", "b")).alias("regions"))
 
     # Written first, so that Spark knows its size and only shuffles the texts if it must.
     chosen = stored(own.groupBy("set").agg(F.min("doc").alias("id"), F.min("hash").alias("id_hash")).join(regions, "set"), "chosen")
