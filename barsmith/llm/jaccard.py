@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import components
-from barsmith.llm.tables import stored
+from barsmith.llm.tables import likely_in, stored
 from barsmith.llm.words import Runs, hash_words, lower_ascii, mix, slices, split_words, text_bytes
 from barsmith.session import ship_package
 
@@ -387,7 +387,7 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
     cells = signed.where("lead is null").select("cell", "node")
     profiles = own.select("set", F.explode(F.arrays_zip("known", "allowed", "counts")).alias("x")).select(
         "set", F.col("x.known").alias("node"), "x.allowed", "x.counts")
-    counts = profiles.drop("set").join(cells.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    counts = likely_in(profiles.drop("set"), ["node"], cells, ["node"]).dropDuplicates(["node"])
     # Small cells share a task's table, large ones have one for each pair of blocks.
     tables = F.pmod("cell", F.lit(cells.count() // 5000 + 1))
     regions = in_blocks(cells, "cell", "node").withColumn("region", F.when(F.col("blocks") == 1, tables).otherwise(F.col("cell")))
@@ -401,8 +401,9 @@ def similar_texts(docs: DataFrame, ngram: int = 5, percent: int = 80, id_col: st
     regions = in_blocks(clusters, "component", "set").groupBy("set").agg(
         F.collect_set(F.struct("component", "a", "b")).alias("regions"))
 
-    # Written first, so that Spark knows its size and only shuffles the texts if it must.
+    # Only texts of clusters are read into the shuffle.
     chosen = stored(own.groupBy("set").agg(F.min("doc").alias("id"), F.min("hash").alias("id_hash")).join(regions, "set"), "chosen")
+    keyed = likely_in(keyed, ["doc", "hash"], chosen, ["id", F.when(F.col("id").isNull(), F.col("id_hash"))])
     named = keyed.where("doc is not null").join(chosen, F.col("doc") == F.col("id"))
     nameless = keyed.where("doc is null").join(chosen.where("id is null"), F.col("hash") == F.col("id_hash"))
     texts = named.unionByName(nameless).select("set", "text", F.explode("regions").alias("region"))

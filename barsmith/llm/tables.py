@@ -31,6 +31,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bits that ``likely_in`` marks keys in, 64 to a row; the table it broadcasts has at most 262,144 rows.
+BITS = 1 << 24
+
+
+def likely_in(rows: DataFrame, keys: list, wanted: DataFrame, wanted_keys: list) -> DataFrame:
+    """All ``rows`` whose keys are in ``wanted``, and few others, so that a join which follows shuffles little.
+
+    Keys are hashed to bits, whose table is small whatever the size of ``wanted``. With far more keys
+    than bits most rows stay, which costs time but loses nothing. Columns of both lists must have the same types.
+    """
+    def place(columns):
+        return F.pmod(F.xxhash64(*columns), F.lit(BITS))
+
+    bit = F.expr("shiftleft(1L, cast(__place % 64 as int))")
+    marks = wanted.select(place(wanted_keys).alias("__place")).groupBy(F.floor(F.col("__place") / 64).alias("__word")).agg(
+        F.bit_or(bit).alias("__bits"))
+    placed = rows.withColumn("__place", place(keys)).withColumn("__word", F.floor(F.col("__place") / 64))
+    return placed.join(F.broadcast(marks), "__word").where(F.col("__bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``text`` and ``label`` of at most ``max_docs`` labelled documents, to fit a classifier.

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barsmith.llm.jaccard import Similarity, join_region, similar_texts
+from barsmith.llm.tables import likely_in
 
 
 def grouped(n, links):
@@ -59,3 +60,10 @@ def test_links_equal_those_of_all_pairs(spark, ngram, percent):
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(docs, ngram=ngram, percent=percent).collect()}
     groups = grouped(len(texts), linked_pairs(sets, percent))
     assert rows == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, groups))}
+
+
+def test_likely_rows_hold_all_wanted_ones(spark):
+    rows = spark.range(20000).selectExpr("id", "if(id % 7 = 0, null, id) as key", "'x' as text")
+    found = likely_in(rows, ["key", "id"], rows.where("id % 10 = 3"), ["key", "id"])
+    assert found.columns == rows.columns and found.where("id % 10 = 3").count() == 2000
+    assert found.count() < 2200 and likely_in(rows, ["id"], rows.limit(0), ["id"]).count() == 0
