@@ -14,31 +14,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.scalars import canonical_symbol
 from barsmith.sources import landed
 from barsmith.sources.landed import BAR_COLUMNS, VALUES, latest_per_key
+from barsmith.sources.tables import read_written
 
 BARS = ("symbol string, ts date, open double, high double, low double, close double, volume double, "
         "fetch_id long, fetched_at timestamp, generation int, year int")
 KEY = ["symbol", "ts"]
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty where nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _generation(spark: SparkSession, folder: str) -> int:
-    return _read(spark, f"{folder}/generations", "generation int").agg(F.max("generation")).first()[0] or 0
+    return read_written(spark, f"{folder}/generations", "generation int").agg(F.max("generation")).first()[0] or 0
 
 
 def _append(bars: DataFrame, folder: str, generation: int) -> None:
@@ -51,10 +41,9 @@ def _append(bars: DataFrame, folder: str, generation: int) -> None:
 def read_bars(spark: SparkSession, folder: str, symbols: Iterable[str] | None = None, since: date | None = None,
               until: date | None = None) -> DataFrame:
     """The current bars with ``fetch_id`` and ``fetched_at``; of some symbols or days (both ends included) only, if given."""
-    rows = _read(spark, f"{folder}/bars", BARS).where(F.col("generation") >= _generation(spark, folder))
+    rows = read_written(spark, f"{folder}/bars", BARS).where(F.col("generation") >= _generation(spark, folder))
     if symbols is not None:
-        names = spark.range(1).select(F.explode(F.array(*map(F.lit, symbols)).cast("array<string>")).alias("s"))
-        rows = rows.where(F.col("symbol").isin([r.s for r in names.select(canonical_symbol("s").alias("s")).collect()]))
+        rows = rows.where(F.col("symbol").isin([canonical_symbol(F.lit(s)) for s in symbols]))
     if since is not None:
         rows = rows.where((F.col("year") >= since.year) & (F.col("ts") >= F.lit(since)))
     if until is not None:
@@ -77,7 +66,7 @@ def store_landed(rows: DataFrame, folder: str) -> None:
     _append(news.select(new.columns), folder, _generation(spark, folder))
 
     bad = landed.ingest_rejects(rows).drop("copies")
-    known = _read(spark, f"{folder}/rejects", bad.schema.simpleString()[7:-1].replace(":", " "))
+    known = read_written(spark, f"{folder}/rejects", bad.schema)
     bad.exceptAll(known).write.mode("append").parquet(f"{folder}/rejects")
 
 

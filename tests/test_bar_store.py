@@ -46,7 +46,7 @@ def test_reads_skip_other_symbols_and_years(spark, rows, folder):
     some = bar_store.read_bars(spark, folder, symbols=[f" {symbol.lower()} "], since=since, until=last)
     assert some.count() > 0 and same(bars.where((F.col("symbol") == symbol) & (F.col("ts") >= F.lit(since))), some)
     plan = some._jdf.queryExecution().executedPlan().toString()
-    assert f"EqualTo(symbol,{symbol})" in plan and f"year#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert f"EqualTo(symbol,{symbol})" in plan and "year#" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_compaction_keeps_the_bars_even_after_a_stop(spark, rows, folder):
