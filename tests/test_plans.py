@@ -3,6 +3,8 @@
 import re
 
 from barsmith.plans import jobs
+from barsmith.sources import landed
+from barsmith.sources.tables import read_table
 
 
 def physical(df) -> str:
@@ -26,3 +28,10 @@ def test_feature_table_has_one_exchange_after_the_bars(spark, sf_small):
 def test_a_bar_filter_reaches_the_scan(spark, sf_small):
     plan = physical(jobs.load_bars(spark, sf_small).where("ts >= date'2020-01-01'"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts,2020-01-01\)", plan)
+
+
+def test_tasks_follow_the_number_of_landed_rows(spark, sf_small, monkeypatch):
+    rows = read_table(spark, sf_small, "landed_bars")
+    monkeypatch.setattr(landed, "MOST_ROWS", 100)
+    bars = landed.bars_by_symbol(rows)
+    assert bars.rdd.getNumPartitions() == -(-rows.count() // 100)
