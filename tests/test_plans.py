@@ -30,6 +30,12 @@ def test_a_bar_filter_reaches_the_scan(spark, sf_small):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts,2020-01-01\)", plan)
 
 
+def test_selection_and_forecasts_store_no_rows_between_steps(spark, sf_small):
+    for job in (jobs.top_correlated_features,):
+        plan = physical(job(spark, sf_small))
+        assert "FileScan" in plan and "ExistingRDD" not in plan
+
+
 def test_tasks_follow_the_number_of_landed_rows(spark, sf_small, monkeypatch):
     rows = read_table(spark, sf_small, "landed_bars")
     monkeypatch.setattr(landed, "MOST_ROWS", 100)
