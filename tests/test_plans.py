@@ -31,7 +31,7 @@ def test_a_bar_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_selection_and_forecasts_store_no_rows_between_steps(spark, sf_small):
-    for job in (jobs.top_correlated_features, jobs.feature_lookback_samples):
+    for job in (jobs.top_correlated_features, jobs.feature_lookback_samples, jobs.window_forecast):
         plan = physical(job(spark, sf_small))
         assert "FileScan" in plan and "ExistingRDD" not in plan
 
