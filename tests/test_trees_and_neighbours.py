@@ -58,3 +58,17 @@ def test_importances_are_ranked_shares(spark, sf_small):
     for _, part in rows.sort_values("rank").groupby("symbol"):
         assert part.importance.is_monotonic_decreasing and 0 < part.importance.sum() <= 1 + 1e-9
         assert list(part["rank"]) == list(range(1, len(part) + 1)) and len(part) <= 15
+
+
+def test_every_split_is_the_best_of_all_cuts():
+    rng = np.random.default_rng(3)
+    bins, y, weight = rng.integers(0, 6, (40, 3)), rng.normal(size=40), rng.integers(0, 3, 40).astype(float)
+
+    def error(rows):
+        return (weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2).sum()
+
+    cuts = [bins[:, j] > c for j in range(3) for c in range(5)]
+    least = min(error(right) + error(~right) for right in cuts if weight[right].any() and weight[~right].any())
+    value, gains = trees.grow(bins, y, weight, 1, 3, rng)
+    assert np.isclose((weight * (y - value) ** 2).sum(), least)
+    assert np.isclose(gains.sum(), error(np.full(40, True)) - least)
