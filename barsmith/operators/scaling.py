@@ -8,11 +8,13 @@ design rows are not exploded or shuffled.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import windows as W
 from barsmith.operators import splits
+from barsmith.operators.by_key import apply_by_key, arrays, matrix
 
 C = F.col
 LABEL_POS = -1
@@ -89,9 +91,20 @@ def apply_scaler(design: DataFrame, scaler: DataFrame, scale_label: bool = False
 
 
 def standard_scaled(design: DataFrame) -> DataFrame:
-    scaler = fit_standard(design)
-    out = apply_scaler(design, scaler)
-    return out.select("symbol", "ts", "split", "features", "label")
+    """Each symbol's predictors less their mean over its train rows, in units of their population deviation there.
+
+    A symbol's rows are fitted and scaled in one task; symbols without train rows have none.
+    """
+    def scale(_, table):
+        x, train = matrix(table["features"]), table["split"].to_numpy() == "train"
+        if not train.any():
+            return {"ts": [], "split": [], "features": [], "label": []}
+        shifted = x - x[train][0]  # so that equal values have no deviation at all
+        spread = shifted[train].std(0)
+        scaled = (shifted - shifted[train].mean(0)) / np.where(spread > 0, spread, 1.0)
+        return {"ts": table["ts"], "split": table["split"], "features": arrays(scaled), "label": table["label"]}
+
+    return _scaled_by_symbol(design, "", scale)
 
 
 def robust_scaled(design: DataFrame, fit_on: str = "all") -> DataFrame:
@@ -100,6 +113,11 @@ def robust_scaled(design: DataFrame, fit_on: str = "all") -> DataFrame:
     return out.select("symbol", "ts", "split", "features", "label", "label_center", "label_scale")
 
 
+def _scaled_by_symbol(design: DataFrame, more: str, scale) -> DataFrame:
+    rows = design.select("symbol", "ts", "split", "features", C("label").cast("double").alias("label"))
+    return apply_by_key(rows, ["symbol"], f"ts date, split string, features array<double>, label double{more}", scale)
+
+
 def minmax_scaled(bars: DataFrame, fit_on: str = "all", test_size: float = 0.2) -> DataFrame:
     """Each symbol's closes mapped to 0-1 by the least and greatest close of the fitted rows."""
     df = splits.with_split(bars.select("symbol", "ts", "close"), test_size)
