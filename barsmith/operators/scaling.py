@@ -108,9 +108,22 @@ def standard_scaled(design: DataFrame) -> DataFrame:
 
 
 def robust_scaled(design: DataFrame, fit_on: str = "all") -> DataFrame:
-    scaler = fit_robust(design, fit_on)
-    out = apply_scaler(design, scaler, scale_label=True)
-    return out.select("symbol", "ts", "split", "features", "label", "label_center", "label_scale")
+    """Each symbol's predictors and label less their median, in units of their interquartile range.
+
+    A symbol's rows are fitted, all or with ``fit_on`` 'train' those, and scaled in one task.
+    """
+    def scale(_, table):
+        values = np.column_stack([matrix(table["features"]), table["label"].to_numpy()])
+        fitted = values if fit_on == "all" else values[table["split"].to_numpy() == "train"]
+        if not len(fitted):
+            return {"ts": [], "split": [], "features": [], "label": [], "label_center": [], "label_scale": []}
+        low, middle, high = np.quantile(fitted, QUARTILES, axis=0)
+        spread = np.where(high > low, high - low, 1.0)
+        scaled = (values - middle) / spread
+        return {"ts": table["ts"], "split": table["split"], "features": arrays(scaled[:, :-1]), "label": scaled[:, -1],
+                "label_center": middle[-1], "label_scale": spread[-1]}
+
+    return _scaled_by_symbol(design, ", label_center double, label_scale double", scale)
 
 
 def _scaled_by_symbol(design: DataFrame, more: str, scale) -> DataFrame:

@@ -19,5 +19,6 @@ def test_rows_are_scaled_in_one_task_per_symbol(spark):
     assert [r["symbol"] for r in rows] == ["AAA"] * 4  # nothing to fit for the other
     assert np.array([r["features"] for r in rows]) == pytest.approx(
         np.array([[-1.224745, 0], [0, 0], [1.224745, 0], [9.797959, 0]]), abs=1e-6)
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join" not in plan and "Aggregate" not in plan
+    for scaled in (found, scaling.robust_scaled(_design(spark))):
+        plan = scaled._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
