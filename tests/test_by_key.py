@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from barsmith.operators import scaling
+from barsmith.operators.models import neighbours
 from tests.helpers import day
 
 DESIGN = "symbol string, ts date, split string, feature_names array<string>, features array<double>, close double, label double"
@@ -22,3 +25,13 @@ def test_rows_are_scaled_in_one_task_per_symbol(spark):
     for scaled in (found, scaling.robust_scaled(_design(spark))):
         plan = scaled._jdf.queryExecution().optimizedPlan().toString()
         assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_neighbours_of_long_series_need_little_memory():
+    x = np.random.default_rng(3).integers(0, 9, (3000, 4)) + 1e4  # many ties, far from 0
+    tracemalloc.start()
+    found = neighbours.nearest_mean(x[:300], x, np.arange(3000.0), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    nearest = [np.argsort(((x - row) ** 2).sum(1), kind="stable")[:5].mean() for row in x[:300]]
+    assert found == pytest.approx(nearest) and peak < 10e6
