@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barsmith.operators import scaling
-from barsmith.operators.models import neighbours
+from barsmith.operators.models import neighbours, support_vectors
 from tests.helpers import day
 
 DESIGN = "symbol string, ts date, split string, feature_names array<string>, features array<double>, close double, label double"
@@ -35,3 +35,11 @@ def test_neighbours_of_long_series_need_little_memory():
     tracemalloc.stop()
     nearest = [np.argsort(((x - row) ** 2).sum(1), kind="stable")[:5].mean() for row in x[:300]]
     assert found == pytest.approx(nearest) and peak < 10e6
+
+
+def test_kernel_columns_reuse_the_lengths_of_rows(monkeypatch):
+    calls, kernel = [], support_vectors.kernel
+    monkeypatch.setattr(support_vectors, "kernel", lambda *a: calls.append(1) or kernel(*a))
+    x = np.random.default_rng(5).normal(size=(80, 3))
+    y = (x[:, 0] > 0).astype(float)
+    assert ((support_vectors.decide(x, y, np.ones(80, bool)) > 0) == y).mean() > 0.9 and len(calls) == 1
