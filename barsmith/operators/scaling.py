@@ -117,7 +117,7 @@ def robust_scaled(design: DataFrame, fit_on: str = "all") -> DataFrame:
         fitted = values if fit_on == "all" else values[table["split"].to_numpy() == "train"]
         if not len(fitted):
             return {"ts": [], "split": [], "features": [], "label": [], "label_center": [], "label_scale": []}
-        low, middle, high = np.quantile(fitted, QUARTILES, axis=0)
+        low, middle, high = _quartiles(fitted)
         spread = np.where(high > low, high - low, 1.0)
         scaled = (values - middle) / spread
         return {"ts": table["ts"], "split": table["split"], "features": arrays(scaled[:, :-1]), "label": scaled[:, -1],
@@ -126,6 +126,15 @@ def robust_scaled(design: DataFrame, fit_on: str = "all") -> DataFrame:
     return _scaled_by_symbol(design, ", label_center double, label_scale double", scale)
 
 
+def _quartiles(values: np.ndarray) -> list[np.ndarray]:
+    """Interpolated quartiles of each column, equal to the last bit to those of Spark's ``percentile``."""
+    values, found = np.sort(values, axis=0), []
+    for at in (len(values) - 1) * np.array(QUARTILES):
+        low, high = values[int(np.floor(at))], values[int(np.ceil(at))]
+        found.append(np.where(low == high, low, (np.ceil(at) - at) * low + (at - np.floor(at)) * high))
+    return found
+
+
 def _scaled_by_symbol(design: DataFrame, more: str, scale) -> DataFrame:
     rows = design.select("symbol", "ts", "split", "features", C("label").cast("double").alias("label"))
     return apply_by_key(rows, ["symbol"], f"ts date, split string, features array<double>, label double{more}", scale)
