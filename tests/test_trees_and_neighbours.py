@@ -72,3 +72,23 @@ def test_every_split_is_the_best_of_all_cuts():
     value, gains = trees.grow(bins, y, weight, 1, 3, rng)
     assert np.isclose((weight * (y - value) ** 2).sum(), least)
     assert np.isclose(gains.sum(), error(np.full(40, True)) - least)
+
+
+def test_deep_trees_split_every_node_where_its_error_falls_most():
+    rng = np.random.default_rng(4)
+    bins, y, weight = rng.integers(0, 20, (90, 4)), rng.normal(size=90), rng.integers(0, 3, 90).astype(float)
+
+    def error(rows):
+        return (weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2).sum()
+
+    def leaves(rows, depth):
+        cuts = [(rows & (bins[:, j] > c), rows & (bins[:, j] <= c)) for j in range(4) for c in range(19)]
+        cuts = [sides for sides in cuts if all(weight[side].any() for side in sides)]
+        if not depth or not cuts:
+            return [rows]
+        return [leaf for side in min(cuts, key=lambda sides: sum(map(error, sides))) for leaf in leaves(side, depth - 1)]
+
+    expected = np.zeros(90)
+    for leaf in leaves(np.full(90, True), 3):
+        expected[leaf] = np.average(y[leaf], weights=weight[leaf])
+    assert trees.grow(bins, y, weight, 3, 4, rng)[0] == pytest.approx(expected)
