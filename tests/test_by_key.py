@@ -1,4 +1,7 @@
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,3 +46,19 @@ def test_kernel_columns_reuse_the_lengths_of_rows(monkeypatch):
     x = np.random.default_rng(5).normal(size=(80, 3))
     y = (x[:, 0] > 0).astype(float)
     assert ((support_vectors.decide(x, y, np.ones(80, bool)) > 0) == y).mean() > 0.9 and len(calls) == 1
+
+
+def test_freed_arrays_are_reused_by_later_steps():
+    code = """
+import resource, numpy as np
+from barsmith.operators.by_key import keep_freed_memory
+keep_freed_memory()
+faults = []
+for _ in range(200):
+    [np.ones(40_000) for _ in range(10)]
+    faults.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
+print(faults[-1] - faults[20])
+"""
+    root = Path(__file__).resolve().parent.parent
+    done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 1000
