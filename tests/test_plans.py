@@ -2,7 +2,7 @@
 
 import re
 
-from barsmith.plans import jobs
+from barsmith.plans import forecasting, jobs
 from barsmith.sources import landed
 from barsmith.sources.tables import read_table
 
@@ -41,3 +41,10 @@ def test_tasks_follow_the_number_of_landed_rows(spark, sf_small, monkeypatch):
     monkeypatch.setattr(landed, "MOST_ROWS", 100)
     bars = landed.bars_by_symbol(rows)
     assert bars.rdd.getNumPartitions() == -(-rows.count() // 100)
+
+
+def test_tasks_of_horizon_models_follow_the_number_of_series(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(forecasting, "MOST_SERIES", 0.1)
+    plan = physical(jobs.multi_horizon_models(spark, sf_small))
+    symbols = jobs.load_bars(spark, sf_small).select("symbol").distinct().count()
+    assert [int(n) for n in re.findall(r"hashpartitioning\(series#[^()]*, (\d+)\), REPARTITION", plan)] == [symbols * 10] * 2
