@@ -43,6 +43,11 @@ def test_tasks_follow_the_number_of_landed_rows(spark, sf_small, monkeypatch):
     assert bars.rdd.getNumPartitions() == -(-rows.count() // 100)
 
 
+def test_classifiers_get_their_labels_without_a_join(spark, sf_small):
+    plan = physical(jobs.tree_classifier(spark, sf_small))
+    assert "FlatMapGroupsInArrow" in plan and "Join" not in plan
+
+
 def test_tasks_of_horizon_models_follow_the_number_of_series(spark, sf_small, monkeypatch):
     monkeypatch.setattr(forecasting, "MOST_SERIES", 0.1)
     plan = physical(jobs.multi_horizon_models(spark, sf_small))
